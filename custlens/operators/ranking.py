@@ -35,10 +35,6 @@ BROADCAST_ROWS = 1_000_000
 
 OrderSpec = Sequence[tuple[str, str]]
 
-_NUMERIC = (T.ByteType, T.ShortType, T.IntegerType, T.LongType, T.FloatType, T.DoubleType,
-            T.DecimalType)
-
-
 def _sort_columns(order: OrderSpec) -> list[Column]:
     out = []
     for name, direction in order:
@@ -46,20 +42,26 @@ def _sort_columns(order: OrderSpec) -> list[Column]:
     return out
 
 
-def _ascending_key(df: DataFrame, group: Sequence[str], order: OrderSpec) -> Column:
-    """A struct whose natural ascending order is (group asc, order as given)."""
+def _key_struct(group: Sequence[str], order: OrderSpec) -> Column:
+    """The full sort key (group columns, then order columns) as one struct."""
     fields = [F.col(g).alias(f"g{i}") for i, g in enumerate(group)]
-    for i, (name, direction) in enumerate(order):
-        c = F.col(name)
-        if direction == "desc":
-            dtype = df.schema[name].dataType
-            if not isinstance(dtype, _NUMERIC):
-                raise ValueError(f"descending order needs a numeric column: {name}")
-            c = -c
-        fields.append(c.alias(f"k{i}"))
+    fields += [F.col(name).alias(f"k{i}") for i, (name, _) in enumerate(order)]
     return F.struct(*fields)
 
 
+def _precedes(b: Column, key: Column, names: list[str], directions: list[str]) -> Column:
+    """True when bound ``b`` sorts strictly before ``key`` in the lexicographic order."""
+    expr = None
+    equal_so_far = None
+    for name, direction in zip(names, directions):
+        before = (b[name] > key[name]) if direction == "desc" else (b[name] < key[name])
+        term = before if equal_so_far is None else (equal_so_far & before)
+        expr = term if expr is None else (expr | term)
+        same = b[name] == key[name]
+        equal_so_far = same if equal_so_far is None else (equal_so_far & same)
+    return expr
+
+
 def _bounds_literal(bounds: list, key_type: T.StructType) -> Column:
     structs = []
     for b in bounds:
@@ -70,7 +72,7 @@ def _bounds_literal(bounds: list, key_type: T.StructType) -> Column:
 
 def rank_rows(df: DataFrame, order: OrderSpec, group: Sequence[str] = (),
               rank_col: str = "_rank", size_col: str | None = "_n",
-              running: Sequence[str] = (), rows_per_bucket: int = ROWS_PER_BUCKET,
+              running: Sequence[str] = (), rows_per_bucket: int | None = None,
               seed: int = 17) -> DataFrame:
     """Add the 1-based row number of each row within its group under ``order``.
 
@@ -84,7 +86,7 @@ def rank_rows(df: DataFrame, order: OrderSpec, group: Sequence[str] = (),
                    (F.approx_count_distinct(F.struct(*[F.col(g) for g in group]))
                     if group else F.lit(1)).alias("g")).collect()[0]
     n_rows, n_groups = int(stats["n"]), int(stats["g"] or 1)
-    n_buckets = max(1, math.ceil(n_rows / rows_per_bucket))
+    n_buckets = max(1, math.ceil(n_rows / (rows_per_bucket or ROWS_PER_BUCKET)))
 
     if n_buckets == 1:
         w = Window.partitionBy(*group) if group else Window.partitionBy(F.lit(0))
@@ -97,20 +99,23 @@ def rank_rows(df: DataFrame, order: OrderSpec, group: Sequence[str] = (),
                 w_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
         return out
 
-    key = _ascending_key(df, group, order)
-    keyed = df.withColumn("_key", key)
+    keyed = df.withColumn("_key", _key_struct(group, order))
     key_type = keyed.schema["_key"].dataType
+    names = [f.name for f in key_type.fields]
+    directions = ["asc"] * len(group) + [d for _, d in order]
     fraction = min(1.0, SAMPLES_PER_BUCKET * n_buckets / max(n_rows, 1))
+    sample_sort = [F.col(f"_key.{n}").desc() if d == "desc" else F.col(f"_key.{n}").asc()
+                   for n, d in zip(names, directions)]
     sample = (keyed.select("_key").sample(withReplacement=False, fraction=fraction, seed=seed)
-              .orderBy("_key").collect())
+              .orderBy(*sample_sort).collect())
     keys = [tuple(r["_key"]) for r in sample]
     step = len(keys) / n_buckets
-    bounds = sorted({keys[int(i * step)] for i in range(1, n_buckets) if int(i * step) < len(keys)})
-    bounds_col = _bounds_literal(bounds, key_type)
+    picks = sorted({int(i * step) for i in range(1, n_buckets) if int(i * step) < len(keys)})
+    bounds_col = _bounds_literal([keys[i] for i in picks], key_type)
     bucketed = keyed.withColumn(
         "_bucket",
-        F.aggregate(bounds_col, F.lit(0), lambda acc, b: acc + F.when(b < F.col("_key"), 1)
-                    .otherwise(0))).drop("_key")
+        F.aggregate(bounds_col, F.lit(0), lambda acc, b: acc + F.when(
+            _precedes(b, F.col("_key"), names, directions), 1).otherwise(0))).drop("_key")
 
     per_bucket = bucketed.groupBy(*group, "_bucket").agg(
         F.count(F.lit(1)).alias("_bn"), *[F.sum(c).alias(f"_bs_{c}") for c in running])
