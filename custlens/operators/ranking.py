@@ -22,6 +22,7 @@ from __future__ import annotations
 import math
 from collections.abc import Sequence
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -82,6 +83,9 @@ def rank_rows(df: DataFrame, order: OrderSpec, group: Sequence[str] = (),
     """
     group = list(group)
     sort_cols = _sort_columns(order)
+    # the input is read more than once (size, bounds, ranks): keep it so upstream
+    # aggregations run once; lost blocks are recomputed from the lineage
+    df = df.persist(StorageLevel.MEMORY_AND_DISK)
     stats = df.agg(F.count(F.lit(1)).alias("n"),
                    (F.approx_count_distinct(F.struct(*[F.col(g) for g in group]))
                     if group else F.lit(1)).alias("g")).collect()[0]
