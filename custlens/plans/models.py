@@ -203,7 +203,8 @@ def window_ids(table: DataFrame) -> list[int]:
     return sorted(r["window_id"] for r in table.select("window_id").distinct().collect())
 
 
-def benchmark_scores(table: DataFrame, models: Sequence[str] = BENCHMARK_MODELS) -> tuple[DataFrame, dict]:
+def benchmark_scores(table: DataFrame, models: Sequence[str] = BENCHMARK_MODELS,
+                     features: Sequence[str] = FEATURES) -> tuple[DataFrame, dict]:
     """Long (window, model, customer, actual, score) for every model; failures are recorded."""
     base = baseline_scores(table)
     parts = [base.select(*KEY, "actual", F.col("mean_score").alias("score")).withColumn("model", F.lit("mean")),
@@ -217,7 +218,7 @@ def benchmark_scores(table: DataFrame, models: Sequence[str] = BENCHMARK_MODELS)
             if model in ("mean", "past_revenue", "rfm_score"):
                 continue
             try:
-                parts.append(learned_scores(train, test, model).withColumn("model", F.lit(model)))
+                parts.append(learned_scores(train, test, model, features).withColumn("model", F.lit(model)))
             except Exception as exc:  # a failing model becomes an error row, the rest still run
                 errors[(w, model)] = f"{type(exc).__name__}: {exc}"[:500]
     out = parts[0]
@@ -238,8 +239,9 @@ def benchmark_metrics(scores: DataFrame, errors: dict) -> DataFrame:
         F.lit(None).cast("string").alias("error"))
     if errors:
         spark = scores.sparkSession
-        err = spark.createDataFrame([(int(w), mo, er) for (w, mo), er in errors.items()],
-                                    "window_id int, model string, error string")
+        wtype = "string" if any(isinstance(w, str) for w, _ in errors) else "int"
+        err = spark.createDataFrame([(w, mo, er) for (w, mo), er in errors.items()],
+                                    f"window_id {wtype}, model string, error string")
         out = out.unionByName(err, allowMissingColumns=True)
     return out
 
@@ -296,3 +298,153 @@ def run_clv_walkforward_benchmark(spark: SparkSession, source_dir: str, out_dir:
     write_table(metrics, f"{out}/metrics")
     return spark.read.parquet(f"{out}/metrics").select("window_id", "model", "n_test", "normalized_gini",
                                                        "capture_10", "mae", "rmse", "error")
+
+
+# ----------------------------------------------------------------------------- prediction intervals
+
+QUANTILE_BINS = 10
+
+
+def binned_quantiles(fit: DataFrame, score: str, label: str, probs: Sequence[float],
+                     bins: int = QUANTILE_BINS) -> tuple[DataFrame, DataFrame]:
+    """Conditional quantiles of ``label`` within equal-count bins of ``score``.
+
+    Returns (bin edges, per-bin quantiles). Each bin holds about n / bins fitting rows;
+    quantiles are exact and interpolated within the bin.
+    """
+    from custlens.operators.ranking import rank_bucket, rank_rows
+
+    ranked = rank_rows(fit, [(score, "asc"), ("CustomerID", "asc")], ["window_id"], rank_col="_r", size_col="_n")
+    binned = ranked.withColumn("bin", rank_bucket("_r", "_n", bins))
+    edges = binned.groupBy("window_id", "bin").agg(F.max(score).alias("upper_edge"))
+    q = percentiles(binned, label, list(probs), ["window_id", "bin"], id_col="CustomerID")
+    return edges, q
+
+
+def assign_bin(rows: DataFrame, edges: DataFrame, score: str) -> DataFrame:
+    """Bin of each row: the first bin whose upper edge reaches the score (last bin above)."""
+    lists = edges.groupBy("window_id").agg(F.array_sort(F.collect_list(F.struct("upper_edge", "bin"))).alias("_e"))
+    j = rows.join(F.broadcast(lists), "window_id")
+    hit = F.filter("_e", lambda e: e["upper_edge"] >= F.col(score))
+    first = F.get(hit, 0)["bin"]
+    return j.withColumn("bin", F.coalesce(first, F.element_at("_e", -1)["bin"])).drop("_e")
+
+
+def quantile_conformal(table: DataFrame, alpha: float = 0.05) -> DataFrame:
+    """Conformalised quantile intervals per window: binned quantiles of ln(1 + y) by past
+    revenue on the fitting part, corrected on the calibration part, applied to test rows."""
+    from custlens.operators.intervals import conformal_level
+    from custlens.plans.features import stratified_split
+
+    train = table.filter(F.col("part") == "train").select(*KEY, "Monetary", "ActualCLV", "IsVIP")
+    split = stratified_split(train, ["window_id", "IsVIP"], "CustomerID", 0.5, salt="calibration",
+                             out="_role", picked="calibration", rest="fit")
+    fit = split.filter(F.col("_role") == "fit").withColumn("_ly", F.log1p("ActualCLV"))
+    edges, q = binned_quantiles(fit, "Monetary", "_ly", [alpha / 2, 1 - alpha / 2])
+
+    def bounds(rows: DataFrame) -> DataFrame:
+        b = assign_bin(rows, edges, "Monetary").join(q, ["window_id", "bin"])
+        return b.withColumn("lo", F.expm1("p0")).withColumn("hi", F.expm1("p1"))
+
+    calib = bounds(split.filter(F.col("_role") == "calibration"))
+    e = calib.select("window_id", "CustomerID",
+                     F.greatest(F.col("lo") - F.col("ActualCLV"), F.col("ActualCLV") - F.col("hi")).alias("e"))
+    counts = {r["window_id"]: r["n"] for r in e.groupBy("window_id").agg(F.count(F.lit(1)).alias("n")).collect()}
+    qs = None
+    for w, n in counts.items():
+        part = percentiles(e.filter(F.col("window_id") == w), "e", [conformal_level(n, alpha)], ["window_id"],
+                           id_col="CustomerID").withColumnRenamed("p0", "q")
+        qs = part if qs is None else qs.unionByName(part)
+    test = bounds(table.filter(F.col("part") == "test").select(*KEY, "Monetary", "ActualCLV"))
+    out = test.join(F.broadcast(qs), "window_id")
+    return out.select(*KEY, F.col("ActualCLV").alias("actual"), F.col("lo").alias("raw_lower"),
+                      F.col("hi").alias("raw_upper"),
+                      F.greatest(F.lit(0.0), F.col("lo") - F.col("q")).alias("lower"),
+                      F.greatest(F.col("hi") + F.col("q"), F.greatest(F.lit(0.0), F.col("lo") - F.col("q")))
+                      .alias("upper"))
+
+
+def run_quantile_conformal_intervals(spark: SparkSession, source_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Intervals for every window's test customers; stores them and per-window coverage."""
+    from custlens.session import shared_dir
+    from custlens.sources.sinks import write_table
+
+    out = out_dir or shared_dir(spark, "intervals")
+    table = model_table(spark, source_dir).persist()
+    intervals = quantile_conformal(table)
+    write_table(intervals, f"{out}/intervals", partition_by=["window_id"])
+    stored = spark.read.parquet(f"{out}/intervals")
+    cover = stored.groupBy("window_id").agg(
+        F.count(F.lit(1)).alias("n_test"),
+        F.avg(((F.col("lower") <= F.col("actual")) & (F.col("actual") <= F.col("upper"))).cast("double")).alias("coverage"),
+        F.avg(F.col("upper") - F.col("lower")).alias("mean_width"))
+    write_table(cover, f"{out}/coverage")
+    return stored.select("window_id", "CustomerID", "actual", "raw_lower", "raw_upper", "lower", "upper")
+
+
+# ----------------------------------------------------------------------------- grocery benchmark
+
+GROCERY_MODELS = ["mean", "past_revenue", "rfm_score", "ridge_log", "random_forest", "boosted_trees", "hurdle"]
+GROCERY_BEHAVIOUR = ["n_baskets", "tenure_days", "active_days", "avg_order_value", "avg_basket_size",
+                     "product_diversity", "category_diversity", "recency_to_snapshot", "avg_days_between_orders",
+                     "regularity", "spend_per_active_day"]
+GROCERY_TREND = ["seq_spend_last_period", "seq_spend_recent_half", "seq_recent_vs_older_ratio",
+                 "seq_active_periods", "seq_spend_slope", "seq_orders_slope"]
+GROCERY_FEATURES = RFM + ["log_monetary", "log_frequency"] + GROCERY_BEHAVIOUR + GROCERY_TREND
+
+
+def grocery_table(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per (week window, household): RFM, behaviour and trend features, label, VIP flag, part."""
+    from custlens.plans.features import rfm_features_elapsed, spend_trend, trailing_series
+    from custlens.plans.grocery import WEEK_WINDOWS, behavioral_features, normalise_grocery, week_window_labels, week_windows
+    from custlens.sources.tables import read_table
+
+    lines = read_table(spark, source_dir, "grocery_lines")
+    products = read_table(spark, source_dir, "grocery_products")
+    norm = normalise_grocery(lines)
+    labels = week_window_labels(lines, week_windows(spark)).withColumnRenamed("household_key", "CustomerID")
+    tables = []
+    for wid, obs_weeks, _ in WEEK_WINDOWS:
+        obs = norm.filter(F.col("week_no") <= obs_weeks)
+        obs = obs.crossJoin(F.broadcast(obs.agg(F.max("date").alias("snapshot"))))
+        rfm = rfm_features_elapsed(obs, "customer_id", "basket_id", "date", "revenue").select(
+            F.col("customer_id").alias("CustomerID"), F.col("recency_days").alias("Recency"),
+            F.col("frequency").alias("Frequency"), F.col("monetary").alias("Monetary"), "log_monetary",
+            "log_frequency")
+        beh = behavioral_features(obs, products).withColumnRenamed("household_key", "CustomerID")
+        trend = spend_trend(trailing_series(obs, 12, "customer_id", "basket_id", "date", "revenue")).withColumnRenamed(
+            "customer_id", "CustomerID")
+        tables.append(rfm.join(beh, "CustomerID", "left").join(trend, "CustomerID", "left")
+                      .withColumn("window_id", F.lit(wid)))
+    feats = tables[0]
+    for t in tables[1:]:
+        feats = feats.unionByName(t)
+    lab = vip_labels(labels.select("window_id", "CustomerID", F.col("label").alias("ActualCLV")))
+    parts = customer_split(lab)
+    table = (feats.join(lab.select(*KEY, "ActualCLV", "IsVIP"), KEY).join(parts.select(*KEY, "part"), KEY)
+             .select(*KEY, *[F.col(c).cast("double").alias(c) for c in GROCERY_FEATURES], "ActualCLV", "IsVIP", "part"))
+    return train_median_fill(table, ["avg_days_between_orders", "regularity"]).na.fill(0.0, subset=GROCERY_FEATURES)
+
+
+def run_grocery_walkforward_benchmark(spark: SparkSession, source_dir: str, out_dir: str | None = None) -> DataFrame:
+    from custlens.session import shared_dir
+    from custlens.sources.sinks import write_table
+
+    out = out_dir or shared_dir(spark, "grocery-benchmark")
+    write_table(grocery_table(spark, source_dir), f"{out}/features", partition_by=["window_id"])
+    table = spark.read.parquet(f"{out}/features").persist()
+    scores, errors = benchmark_scores(table, GROCERY_MODELS, GROCERY_FEATURES)
+    metrics = benchmark_metrics(scores, errors).select("window_id", "model", "n_test", "normalized_gini",
+                                                       "capture_10", "mae", "error")
+    write_table(metrics, f"{out}/metrics")
+    return spark.read.parquet(f"{out}/metrics")
+
+
+def run_grocery_feature_build(spark: SparkSession, source_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Store the grocery household feature table (all week windows), partitioned by window."""
+    from custlens.session import shared_dir
+    from custlens.sources.sinks import write_table
+
+    path = f"{out_dir or shared_dir(spark, 'grocery-features')}/features"
+    write_table(grocery_table(spark, source_dir), path, partition_by=["window_id"])
+    return spark.read.parquet(path)
