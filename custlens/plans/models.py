@@ -448,3 +448,71 @@ def run_grocery_feature_build(spark: SparkSession, source_dir: str, out_dir: str
     path = f"{out_dir or shared_dir(spark, 'grocery-features')}/features"
     write_table(grocery_table(spark, source_dir), path, partition_by=["window_id"])
     return spark.read.parquet(path)
+
+
+# ----------------------------------------------------------------------------- permutation importance
+
+
+def hurdle_models(train: DataFrame, features: Sequence[str] = FEATURES, seed: int = 7):
+    """Fitted hurdle stages on a 'features' vector: (classifier, regressor, residual variance)."""
+    from pyspark.ml.functions import array_to_vector
+
+    vec = train.withColumn("features", array_to_vector(F.array(*[F.col(c) for c in features])))
+    clf = RandomForestClassifier(numTrees=FOREST_TREES, maxDepth=FOREST_DEPTH, seed=seed, labelCol="_buy",
+                                 predictionCol="_cls").setProbabilityCol("_prob").setRawPredictionCol("_raw").fit(
+        vec.withColumn("_buy", (F.col("ActualCLV") > 0).cast("double")))
+    pos = vec.filter(F.col("ActualCLV") > 0).withColumn("_y", F.log1p("ActualCLV")).withColumn(
+        "_hold", unit_hash("CustomerID", f"hold{seed}") < 0.15)
+    reg = RandomForestRegressor(numTrees=FOREST_TREES, maxDepth=FOREST_DEPTH, seed=seed, labelCol="_y",
+                                predictionCol="_m").fit(pos.filter(~F.col("_hold")))
+    v = reg.transform(pos.filter(F.col("_hold"))).agg(
+        F.coalesce(F.var_pop(F.col("_y") - F.col("_m")), F.lit(0.0)).alias("_v")).collect()[0]["_v"]
+    return clf, reg, float(v)
+
+
+def score_vectors(df: DataFrame, clf, reg, v: float) -> DataFrame:
+    """Hurdle score from a 'features' vector column."""
+    p = clf.transform(df).withColumn("_p", vector_to_array("_prob")[1]).drop("_prob", "_raw", "_cls")
+    s = reg.transform(p)
+    return s.withColumn("score", F.greatest(F.lit(0.0), F.col("_p") * (F.exp("_m") - 1) * F.exp(F.lit(v / 2))))
+
+
+def permutation_importance(train: DataFrame, test: DataFrame, features: Sequence[str] = FEATURES,
+                           repeats: int = 10, seed: int = 7) -> DataFrame:
+    """Gini loss when one feature is shuffled among test rows, mean and population sd over repeats.
+
+    All (feature, repeat) permutations are stacked into one table and scored in one
+    pass: the donor of each row is the row whose hash rank (u(id, feature:repeat))
+    equals the row's id rank.
+    """
+    from pyspark.ml.functions import array_to_vector
+    from custlens.operators.ranking import rank_rows
+
+    clf, reg, v = hurdle_models(train, features, seed)
+    spark = test.sparkSession
+    base = test.select("CustomerID", F.col("ActualCLV").alias("actual"),
+                       F.array(*[F.col(c) for c in features]).alias("x"))
+    base_scored = score_vectors(base.withColumn("features", array_to_vector("x")), clf, reg, v)
+    g0 = m.normalized_gini(base_scored.select("CustomerID", "actual", "score"), [], "CustomerID").select(
+        F.col("normalized_gini").alias("g0"))
+    grid = spark.createDataFrame([(i, f, r) for i, f in enumerate(features) for r in range(repeats)],
+                                 "fi int, feature string, rep int")
+    stacked = base.crossJoin(F.broadcast(grid))
+    by_id = rank_rows(stacked, [("CustomerID", "asc")], ["fi", "rep"], rank_col="_k", size_col=None)
+    keyed = stacked.withColumn("_u", unit_hash(F.concat_ws(":", F.col("CustomerID").cast("string"), "feature",
+                                                           F.col("rep").cast("string")), f"perm{seed}"))
+    by_hash = rank_rows(keyed, [("_u", "asc"), ("CustomerID", "asc")], ["fi", "rep"], rank_col="_k", size_col=None)
+    donors = by_hash.select("fi", "rep", "_k", F.element_at("x", F.col("fi") + 1).alias("_dv"))
+    permuted = by_id.join(donors, ["fi", "rep", "_k"]).withColumn(
+        "x", F.transform("x", lambda val, i: F.when(i == F.col("fi"), F.col("_dv")).otherwise(val)))
+    scored = score_vectors(permuted.withColumn("features", array_to_vector("x")), clf, reg, v)
+    g = m.normalized_gini(scored.select("fi", "feature", "rep", "CustomerID", "actual", "score"),
+                          ["fi", "feature", "rep"], "CustomerID")
+    loss = g.crossJoin(F.broadcast(g0)).select("feature", (F.col("g0") - F.col("normalized_gini")).alias("loss"))
+    return loss.groupBy("feature").agg(F.avg("loss").alias("importance_mean"),
+                                       F.stddev_pop("loss").alias("importance_std"))
+
+
+def run_permutation_importance(spark: SparkSession, source_dir: str) -> DataFrame:
+    table = model_table(spark, source_dir, [3]).persist()
+    return permutation_importance(table.filter(F.col("part") == "train"), table.filter(F.col("part") == "test"))
