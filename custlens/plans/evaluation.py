@@ -35,8 +35,9 @@ def past_revenue_scores(obs: DataFrame, labels: DataFrame) -> DataFrame:
 
 def window_scores(spark: SparkSession, source_dir: str,
                   window_ids: Sequence[int] | None = None) -> DataFrame:
+    """Past-revenue scores of every window; kept, as every metric ranks them again."""
     _, _, obs, pred = retail_window_frames(spark, source_dir, window_ids)
-    return past_revenue_scores(obs, future_value_labels(obs, pred))
+    return past_revenue_scores(obs, future_value_labels(obs, pred)).persist()
 
 
 def baseline_suite_scores(scores: DataFrame) -> DataFrame:
@@ -185,6 +186,7 @@ def paired_ttest(results: DataFrame, metric: str = "normalized_gini") -> DataFra
 
 def wilcoxon_test(diffs: DataFrame) -> DataFrame:
     """Signed-rank test of paired differences ``d`` (one row per window)."""
+    diffs = diffs.persist()
     nz = diffs.filter(F.col("d") != 0).withColumn("_a", F.abs("d"))
     ranked = average_ranks(nz, "_a", "window_id", out="_r")
     agg = ranked.agg(
@@ -195,7 +197,8 @@ def wilcoxon_test(diffs: DataFrame) -> DataFrame:
     tie = ranked.groupBy("_a").agg(F.count(F.lit(1)).alias("_t")).agg(
         F.sum(F.pow("_t", 3) - F.col("_t")).alias("_tc"))
     alld = diffs.agg(F.countDistinct("d").alias("_nd"))
-    j = agg.crossJoin(tie).crossJoin(alld)
+    # one row of statistics: keep it, so the tail functions do not re-run the plan
+    j = agg.crossJoin(tie).crossJoin(alld).persist()
     w = F.least("w_plus", "w_minus")
     nn = F.col("n").cast("double")
     mu = nn * (nn + 1) / 4
@@ -261,8 +264,8 @@ def run_decile_table(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def suite_results(spark: SparkSession, source_dir: str) -> DataFrame:
-    return m.metric_suite(baseline_suite_scores(window_scores(spark, source_dir)), ["window_id", "model"],
-                          "CustomerID")
+    scores = baseline_suite_scores(window_scores(spark, source_dir)).persist()
+    return m.metric_suite(scores, ["window_id", "model"], "CustomerID").persist()
 
 
 def run_metric_suite(spark: SparkSession, source_dir: str) -> DataFrame:
