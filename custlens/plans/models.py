@@ -156,8 +156,8 @@ def learned_scores(train: DataFrame, test: DataFrame, model: str, features: Sequ
                            features, "_ly", "_p", scale=True)
         score = F.expm1("_p")
     elif model == "random_forest":
-        out = _fit_predict(RandomForestRegressor(numTrees=100, maxDepth=8, seed=seed), log_y, test, features,
-                           "_ly", "_p")
+        out = _fit_predict(RandomForestRegressor(numTrees=FOREST_TREES, maxDepth=FOREST_DEPTH, seed=seed), log_y,
+                           test, features, "_ly", "_p")
         score = F.expm1("_p")
     elif model in ("boosted_raw", "boosted_trees"):
         out = _fit_predict(GBTRegressor(maxIter=GBT_ROUNDS, maxDepth=GBT_DEPTH, seed=seed), train, test, features,
