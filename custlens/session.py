@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings every job relies on: naive timestamps are read and compared as UTC wall
 # clock, adaptive execution re-plans joins and coalesces small shuffle partitions,
@@ -33,35 +33,25 @@ def build_session(app_name: str = "custlens", master: str | None = None,
 
 
 def shared_dir(spark: SparkSession, purpose: str) -> str:
-    """A fresh folder under the cluster's shared checkpoint location.
+    """A fresh folder in storage that the driver and every executor can reach.
 
-    The location comes from ``spark.checkpoint.dir``; it must be storage every
-    executor can reach. A fresh sub-folder per call keeps runs apart.
+    The folder lies below ``spark.checkpoint.dir``; where that is unset, below the
+    session's checkpoint directory or else its warehouse. A fresh sub-folder per call
+    keeps runs apart.
     """
-    base = spark.conf.get("spark.checkpoint.dir", None)
-    if not base:
-        base = spark.sparkContext.getCheckpointDir()
-    if not base:
-        raise RuntimeError("spark.checkpoint.dir is not set; point it at shared storage")
-    base = base.rstrip("/")
-    return f"{base}/custlens-{purpose}-{uuid.uuid4().hex[:12]}"
+    base = (spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+            or f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/_scratch")
+    return f"{base.rstrip('/')}/custlens-{purpose}-{uuid.uuid4().hex[:12]}"
 
 
-def ensure_checkpoint_dir(spark: SparkSession) -> str:
-    """Make ``DataFrame.checkpoint()`` usable, keeping any location already configured."""
-    current = spark.sparkContext.getCheckpointDir()
-    if current:
-        return current
-    configured = spark.conf.get("spark.checkpoint.dir", None)
-    if not configured:
-        raise RuntimeError("spark.checkpoint.dir is not set; point it at shared storage")
-    spark.sparkContext.setCheckpointDir(configured)
-    return spark.sparkContext.getCheckpointDir()
+def store(df: DataFrame, purpose: str) -> DataFrame:
+    """Write ``df`` to shared storage once and return the stored rows.
 
-
-def local_path(path: str) -> str:
-    """Strip a ``file:`` scheme for local-only helpers (tests)."""
-    return path[5:] if path.startswith("file:") else path
+    Cuts the lineage: later steps read the files, and lost executors cost no recomputation.
+    """
+    path = shared_dir(df.sparkSession, purpose)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
-__all__ = ["DEFAULT_CONF", "build_session", "shared_dir", "ensure_checkpoint_dir", "local_path"]
+__all__ = ["DEFAULT_CONF", "build_session", "shared_dir", "store"]
