@@ -110,7 +110,7 @@ def gradient(model: dict[str, np.ndarray], x: np.ndarray, tags: np.ndarray) -> t
     return float((total - gold).mean()), grad
 
 
-def train(x: np.ndarray, tags: np.ndarray, n_tags: int, epochs: int = 24, batch: int = 96, rate: float = 0.03,
+def train(x: np.ndarray, tags: np.ndarray, n_tags: int, epochs: int = 14, batch: int = 96, rate: float = 0.03,
           seed: int = 3) -> dict[str, np.ndarray]:
     """Fit a model to windows ``x`` and ``tags`` (both window by time) with Adam."""
     model, rng = new_model(n_tags, seed), np.random.default_rng(seed)
