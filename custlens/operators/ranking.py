@@ -21,6 +21,8 @@ from __future__ import annotations
 
 import math
 from collections.abc import Sequence
+from functools import reduce
+from operator import and_
 
 from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window
@@ -51,14 +53,18 @@ def _key_struct(group: Sequence[str], order: OrderSpec) -> Column:
 
 
 def _precedes(b: Column, key: Column, names: list[str], directions: list[str]) -> Column:
-    """True when bound ``b`` sorts strictly before ``key`` in the lexicographic order."""
+    """True when bound ``b`` sorts strictly before ``key`` in the lexicographic order.
+
+    Nulls count as the smallest value, as in Spark's sort: first ascending, last descending.
+    """
+    less = lambda x, y: F.coalesce(x < y, x.isNull() & y.isNotNull())
     expr = None
     equal_so_far = None
     for name, direction in zip(names, directions):
-        before = (b[name] > key[name]) if direction == "desc" else (b[name] < key[name])
+        before = less(key[name], b[name]) if direction == "desc" else less(b[name], key[name])
         term = before if equal_so_far is None else (equal_so_far & before)
         expr = term if expr is None else (expr | term)
-        same = b[name] == key[name]
+        same = b[name].eqNullSafe(key[name])
         equal_so_far = same if equal_so_far is None else (equal_so_far & same)
     return expr
 
@@ -132,7 +138,10 @@ def rank_rows(df: DataFrame, order: OrderSpec, group: Sequence[str] = (),
         *[F.coalesce(F.sum(f"_bs_{c}").over(wb), F.lit(0)).alias(f"_boff_{c}") for c in running])
     if n_groups + n_buckets <= BROADCAST_ROWS:
         offsets = F.broadcast(offsets)
-    joined = bucketed.join(offsets, on=[*group, "_bucket"], how="inner")
+    # null groups are groups like any other
+    offsets = offsets.withColumnsRenamed({c: f"_of_{c}" for c in [*group, "_bucket"]})
+    same = [F.col(c).eqNullSafe(F.col(f"_of_{c}")) for c in [*group, "_bucket"]]
+    joined = bucketed.join(offsets, reduce(and_, same), how="inner").drop(*[f"_of_{c}" for c in [*group, "_bucket"]])
     w_in = Window.partitionBy(*group, "_bucket").orderBy(*sort_cols)
     out = joined.withColumn(rank_col, F.row_number().over(w_in) + F.col("_off"))
     if size_col:

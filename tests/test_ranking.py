@@ -61,3 +61,15 @@ def test_average_ranks_ties(spark):
     df = spark.createDataFrame([(1, 5.0), (2, 5.0), (3, 1.0), (4, 7.0)], "id long, v double")
     got = {r["id"]: r["_avg_rank"] for r in average_ranks(df, "v", "id").collect()}
     assert got == {3: 1.0, 1: 2.5, 2: 2.5, 4: 4.0}
+
+
+def test_ranks_are_the_same_at_every_size(spark):
+    """Null groups, null scores and a group with most rows: many buckets rank like one window."""
+    rows = [(None if i % 5 == 0 else "big" if i % 7 else "small", None if i % 6 == 0 else float(i % 11), i) for i in range(300)]
+    df = spark.createDataFrame(rows, "g string, score double, id long")
+    for direction in ("asc", "desc"):
+        order = [("score", direction), ("id", "asc")]
+        whole = rank_rows(df, order, ["g"], running=["id"])
+        split = rank_rows(df, order, ["g"], running=["id"], rows_per_bucket=20)
+        columns = ["id", "g", "_rank", "_n", "id_cum"]
+        assert sorted(map(str, whole.select(columns).collect())) == sorted(map(str, split.select(columns).collect()))
