@@ -30,7 +30,7 @@ SAMPLE_ROWS = 20_000
 BRANCHES = 8
 # Vectors filed per leaf, on average, and the most in one block.
 LEAF_ROWS = 200
-BLOCK_ROWS = 2000
+BLOCK_ROWS = 500
 # Queries that calibrate the number of visits.
 TRIAL_QUERIES = 64
 RECALL = 0.97

@@ -1,7 +1,7 @@
 """Passages that repeat across documents, found by MinHash over paragraphs.
 
-Lines are cut into paragraphs at sentence ends that the sentence itself chooses (by its
-hash), so a passage copied into another text falls into the same paragraphs there. Each
+Lines are cut into paragraphs of one sentence, so a passage copied into the middle of
+another text falls into the same paragraphs there. Each
 paragraph's word shingles give a MinHash signature in bands; the bands are few and short
 enough to find nearly every pair of the wanted similarity. Equal paragraphs are merged
 first. Of the others, those that share a band are compared by the exact Jaccard similarity
@@ -29,24 +29,19 @@ SHINGLE = 5
 SIMILARITY = 0.8
 # At similarity 0.8, 6 bands of 2 miss 1 pair in 450.
 BANDS, ROWS = 6, 2
-# Shorter paragraphs repeat by chance or by custom.
-LEAST_WORDS = 20
-SENTENCE = re.compile(r"[^\n]*?[.!?](?=\s)|[^\n]+|\n")
+# Shorter paragraphs aren't compared.
+LEAST_WORDS = 8
+# Repeated paragraphs count where they and their neighbours, at most GAP characters apart,
+# have this many words; shorter passages repeat by chance or by custom.
+PASSAGE_WORDS = 20
+GAP = 120
+SENTENCE = re.compile(r"[^\n]*?[.!?](?=\s)|[^\n]+")
 WORD = re.compile(r"\S+")
 
 
 def paragraphs(text: str) -> Iterator[tuple[int, int]]:
-    """Start and end of each paragraph: one or more sentences of a line, two on average."""
-    start = None
-    for m in SENTENCE.finditer(text):
-        line_end = m[0] == "\n"
-        if start is None and not line_end:
-            start = m.start()
-        if start is not None and (line_end or zlib.crc32(m[0].strip().encode()) % 2):
-            yield start, m.start() if line_end else m.end()
-            start = None
-    if start is not None:
-        yield start, len(text)
+    """Start and end of each paragraph: a sentence, or what a line holds without one's end."""
+    return (m.span() for m in SENTENCE.finditer(text))
 
 
 def signatures(words: list[str], rng_a: np.ndarray, rng_b: np.ndarray) -> np.ndarray:
@@ -107,18 +102,24 @@ def repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
                     words = WORD.findall(part)
                     if len(words) >= LEAST_WORDS:
                         key = xxhash.xxh64_intdigest(" ".join(words).encode()) - (1 << 63)
-                        rows.append((doc_id, start, end, key, part, signatures(words, a, b)))
-            yield pd.DataFrame(rows, columns=["doc_id", "start", "end", "hash", "text", "bands"])
+                        rows.append((doc_id, start, end, len(words), key, part, signatures(words, a, b)))
+            yield pd.DataFrame(rows, columns=["doc_id", "start", "end", "words", "hash", "text", "bands"])
 
     docs = docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text")).where("doc_id IS NOT NULL AND text IS NOT NULL")
     kind = docs.schema["doc_id"].dataType.simpleString()
-    found = store(docs.mapInPandas(cut, f"doc_id {kind}, start int, end int, hash long, text string, bands array<long>"), "paragraphs")
+    found = store(docs.mapInPandas(cut, f"doc_id {kind}, start int, end int, words int, hash long, text string, bands array<long>"), "paragraphs")
     counts = found.groupBy("hash").agg(F.count(F.lit(1)).alias("_n"))
     groups = connected_components(similar_pairs(found.dropDuplicates(["hash"])))
     repeated = (counts.join(groups.withColumnRenamed("node", "hash"), "hash", "left")
                 .where("_n > 1 OR component IS NOT NULL").select("hash", F.coalesce("component", "hash").alias("passage_id")))
-    places = store(found.select("doc_id", "start", "end", "hash").join(repeated, "hash").drop("hash"), "passages")
-    first = places.groupBy("passage_id").agg(F.min(F.struct("doc_id", "start")).alias("_first"))
+    in_doc = Window.partitionBy("doc_id").orderBy("start", "passage_id")
+    new_run = (F.col("start") > F.lag("end").over(in_doc) + GAP).cast("int")
+    places = (found.select("doc_id", "start", "end", "words", "hash").join(repeated, "hash").drop("hash")
+              .withColumn("_new", F.coalesce(new_run, F.lit(0))).withColumn("_run", F.sum("_new").over(in_doc))
+              .withColumn("_words", F.sum("words").over(Window.partitionBy("doc_id", "_run"))).where(F.col("_words") >= PASSAGE_WORDS))
+    places = store(places.select("doc_id", "start", "end", "passage_id"), "passages")
+    first = (places.groupBy("passage_id").agg(F.min(F.struct("doc_id", "start")).alias("_first"), F.count(F.lit(1)).alias("_n"))
+             .where("_n > 1"))
     return places.join(first, "passage_id").select(
         "doc_id", "start", "end", "passage_id", F.col("_first.doc_id").alias("first_doc_id"),
         (F.struct("doc_id", "start") != F.col("_first")).alias("removed"))
