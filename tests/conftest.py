@@ -22,13 +22,16 @@ TABLES = ["retail_lines", "retail_text_lines", "grocery_lines", "grocery_product
 def data_root() -> str:
     root = os.environ.get("TEST_DATA_DIR")
     if not root:
-        pytest.skip("TEST_DATA_DIR is not set")
+        pytest.fail("TEST_DATA_DIR is not set; it names the folder that holds sf0.001 and sf0.01")
     return root
 
 
 @pytest.fixture(scope="session")
 def spark():
     scratch = tempfile.mkdtemp(prefix="custlens-test-")
+    # Python workers import the library too
+    root = os.path.dirname(os.path.dirname(os.path.abspath(__file__)))
+    os.environ["PYTHONPATH"] = os.pathsep.join(filter(None, [root, os.environ.get("PYTHONPATH")]))
     session = build_session("custlens-tests", master="local[4]", conf={
         "spark.sql.shuffle.partitions": "8",
         "spark.driver.memory": "4g",
