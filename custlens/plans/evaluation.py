@@ -207,7 +207,8 @@ def wilcoxon_test(diffs: DataFrame) -> DataFrame:
     exact = (F.col("_maxtie") <= 1) & (F.col("n") <= 50)
     p = F.when(exact, signed_rank_exact_udf(nn, w)).otherwise(normal_two_sided_udf(z))
     defined = (F.col("_nd") > 1) & (F.col("n") > 0)
-    return j.select("n", "w_plus", "w_minus", F.when(defined, w).alias("w"),
+    rank_sum = lambda c: F.coalesce(c, F.lit(0.0)).alias(c)  # no difference, nothing to sum
+    return j.select("n", rank_sum("w_plus"), rank_sum("w_minus"), F.when(defined, w).alias("w"),
                     F.when(defined, nan_to_null(p)).alias("p_value"))
 
 

@@ -82,3 +82,10 @@ def test_group_tests(spark):
     assert abs(r["f_stat"] - 13.5) < 1e-9 and abs(r["f_p"] - 0.021311641128756723) < 1e-9
     assert abs(r["h_stat"] - 3.857142857142857) < 1e-9
     assert abs(r["h_p"] - math.erfc(math.sqrt(3.857142857142857 / 2))) < 1e-9
+
+
+def test_signed_rank_sums_are_zero_without_differences(spark):
+    from custlens.plans.evaluation import wilcoxon_test
+
+    row = wilcoxon_test(spark.createDataFrame([(1, 0.0), (2, 0.0)], "window_id int, d double")).first()
+    assert (row["n"], row["w_plus"], row["w_minus"], row["w"], row["p_value"]) == (0, 0.0, 0.0, None, None)
