@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from custlens.operators import metrics as m
-from custlens.operators.ranking import percentiles
+from custlens.operators.ranking import percentiles, rank_rows
 
 
 def conformal_level(n: int, alpha: float) -> float:
@@ -22,6 +22,16 @@ def conformal_level(n: int, alpha: float) -> float:
     return min(1.0, math.ceil((n + 1) * (1 - alpha) - 1e-12) / n)
 
 
+def conformal_quantiles(errors: DataFrame, alpha: float, group: list[str], id_col: str = "CustomerID") -> DataFrame:
+    """Per group, the interpolated quantile ``q`` of ``e`` at the group's own corrected level."""
+    ranked = rank_rows(errors, [("e", "asc"), (id_col, "asc")], group, rank_col="_r", size_col="_n")
+    level = F.least(F.lit(1.0), F.ceil((F.col("_n") + 1) * (1 - alpha) - 1e-12) / F.col("_n"))
+    place = level * (F.col("_n") - 1)
+    ends = ranked.filter(F.col("_r").isin(F.floor(place) + 1, F.ceil(place) + 1)).groupBy(*group).agg(
+        F.min("e").alias("_lo"), F.max("e").alias("_hi"), F.max(place - F.floor(place)).alias("_part"))
+    return ends.select(*group, (F.col("_lo") + (F.col("_hi") - F.col("_lo")) * F.col("_part")).alias("q"))
+
+
 def conformal_adjust(calibration: DataFrame, scored: DataFrame, alpha: float, id_col: str = "CustomerID",
                      clip_lower: bool = True) -> DataFrame:
     """Widen (or shrink) base intervals [lo, hi] so calibration rows reach 1 - alpha coverage.

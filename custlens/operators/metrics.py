@@ -235,14 +235,18 @@ def classifier_metrics(df: DataFrame, group: Sequence[str], id_col: str, label:
 
 def positive_spend_metrics(df: DataFrame, group: Sequence[str], actual: str = "actual",
                            score: str = "score") -> DataFrame:
-    """Error on rows with actual > 0: MAE, RMSE (2 dp), R2 (4 dp), MAPE (2 dp)."""
+    """Error on rows with actual > 0: MAE, RMSE (2 dp), R2 (4 dp), MAPE (2 dp).
+
+    A group without such rows has ``n_pos`` 0 and null errors.
+    """
     group = list(group)
-    v = _valid(df, actual, score).filter(F.col(actual) > 0)
+    # aggregates skip nulls, so other rows only keep their group alive
+    v = _valid(df, actual, score).withColumn(actual, F.when(F.col(actual) > 0, F.col(actual)))
     mean = v.groupBy(*group).agg(F.avg(actual).alias("_mu"))
     j = v.join(F.broadcast(mean), group) if group else v.crossJoin(mean)
     e = F.col(actual) - F.col(score)
     agg = j.groupBy(*group).agg(
-        F.count(F.lit(1)).alias("n_pos"), F.avg(F.abs(e)).alias("_mae"), F.sqrt(F.avg(e * e)).alias("_rmse"),
+        F.count(actual).alias("n_pos"), F.avg(F.abs(e)).alias("_mae"), F.sqrt(F.avg(e * e)).alias("_rmse"),
         F.sum(e * e).alias("_ss"), F.sum((F.col(actual) - F.col("_mu")) ** 2).alias("_st"),
         F.avg(F.abs(e) / F.col(actual)).alias("_mape"))
     r2 = F.when(F.col("n_pos") < 2, F.lit(None).cast("double")).when(F.col("_st") == 0, 0.0).otherwise(

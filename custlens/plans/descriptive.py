@@ -17,7 +17,9 @@ from pyspark.sql import functions as F
 
 from custlens.functions.columns import calendar_days, elapsed_days, month_start
 from custlens.operators.ranking import ntile, percentiles, rank_rows
+from custlens.session import shared_dir
 from custlens.sources.retail import UPLOAD_CLEAN_SQL, clean_lines, raw_lines, upload_lines
+from custlens.sources.sinks import write_json
 
 HOME_COUNTRY = "United Kingdom"
 SEGMENT_RULES = [(13, "Champion"), (10, "Loyal"), (7, "At-Risk"), (5, "Lost")]
@@ -481,9 +483,11 @@ def run_dashboard_kpis(spark: SparkSession, source_dir: str) -> DataFrame:
     return dashboard_kpis(rfm_segments(clean), monthly_active(clean))
 
 
-def run_data_profile(spark: SparkSession, source_dir: str) -> DataFrame:
-    raw = raw_lines(spark, source_dir)
-    return data_profile(raw, clean_lines(spark, source_dir))
+def run_data_profile(spark: SparkSession, source_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Write the profile as a JSON report and return the report's rows."""
+    profile = data_profile(raw_lines(spark, source_dir), clean_lines(spark, source_dir))
+    path = write_json(profile, f"{out_dir or shared_dir(spark, 'profile')}/data_profile")
+    return spark.read.schema(profile.schema).json(path)
 
 
 def run_top_countries(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -130,17 +130,24 @@ def campaign_target_list(pred: DataFrame, k: float = 0.1, margin: float = 0.3, c
 
 
 def stack_results(*tables: DataFrame) -> DataFrame:
-    """Stack result tables by column name; a column missing in one becomes null."""
-    out = tables[0]
-    for t in tables[1:]:
-        out = out.unionByName(t, allowMissingColumns=True)
+    """Stack result tables by column name; a column missing in one becomes null.
+
+    ``table_no`` numbers the tables in the given order.
+    """
+    out = tables[0].withColumn("table_no", F.lit(0))
+    for i, t in enumerate(tables[1:], 1):
+        out = out.unionByName(t.withColumn("table_no", F.lit(i)), allowMissingColumns=True)
     return out
 
 
 def model_leaderboard(results: DataFrame) -> DataFrame:
-    """Mean and sample sd of Gini, capture and MAE per model across windows, ranked by Gini."""
+    """Mean and sample sd of Gini, capture and MAE per model across windows, ranked by Gini.
+
+    Of repeated (window, model) rows the one from the first table counts; within a table, the
+    one with the smallest values.
+    """
     valid = results.filter(F.col("normalized_gini").isNotNull())
-    w = Window.partitionBy("window_id", "model").orderBy(F.lit(0))
+    w = Window.partitionBy("window_id", "model").orderBy(*[c for c in ["table_no"] if c in results.columns], "normalized_gini", "capture_10", "mae")
     first = valid.withColumn("_i", F.row_number().over(w)).filter(F.col("_i") == 1)
     agg = first.groupBy("model").agg(
         F.count(F.lit(1)).cast("int").alias("n_windows"), F.avg("normalized_gini").alias("gini_mean"),
@@ -463,9 +470,10 @@ SELECT window_id, n_pred, CASE WHEN n_pred = 0 THEN 0.0 ELSE hit / n_pred END AS
   CASE WHEN tot = 0 THEN 0.0 ELSE 100.0 * cap / tot END AS capture, CASE WHEN tot = 0 THEN 0.0 ELSE 100.0 * cap / tot END / 10.0 AS lift FROM a"""
 
 POSITIVE_SPEND_METRICS_SQL = "WITH " + SCORES_CTE + """,
-p AS (SELECT *, AVG(actual) OVER (PARTITION BY window_id) AS mu FROM sc WHERE actual > 0)
-SELECT window_id, COUNT(*) AS n_pos, ROUND(AVG(abs(actual - score)), 2) AS mae, ROUND(sqrt(AVG((actual - score) ^ 2)), 2) AS rmse,
-  ROUND(CASE WHEN COUNT(*) < 2 THEN NULL WHEN SUM((actual - mu) ^ 2) = 0 THEN 0.0 ELSE 1 - SUM((actual - score) ^ 2) / SUM((actual - mu) ^ 2) END, 4) AS r2,
+b AS (SELECT window_id, score, CASE WHEN actual > 0 THEN actual END AS actual FROM sc),
+p AS (SELECT *, AVG(actual) OVER (PARTITION BY window_id) AS mu FROM b)
+SELECT window_id, COUNT(actual) AS n_pos, ROUND(AVG(abs(actual - score)), 2) AS mae, ROUND(sqrt(AVG((actual - score) ^ 2)), 2) AS rmse,
+  ROUND(CASE WHEN COUNT(actual) < 2 THEN NULL WHEN SUM((actual - mu) ^ 2) = 0 THEN 0.0 ELSE 1 - SUM((actual - score) ^ 2) / SUM((actual - mu) ^ 2) END, 4) AS r2,
   ROUND(100.0 * AVG(abs(actual - score) / actual), 2) AS mape FROM p GROUP BY 1"""
 
 STRATEGY_CTE = SCORES_CTE + """,

@@ -8,22 +8,30 @@ over data. Every score is in currency units and non-negative.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from concurrent.futures import ThreadPoolExecutor
+from functools import partial, reduce
 
+from pyspark import inheritable_thread_target
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression, RandomForestClassifier
 from pyspark.ml.feature import StandardScaler, VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.ml.regression import GBTRegressor, LinearRegression, RandomForestRegressor
+from pyspark.ml.regression import (DecisionTreeRegressor, GBTRegressor, GeneralizedLinearRegression, LinearRegression,
+                                   RandomForestRegressor)
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from custlens.functions.columns import calendar_days, unit_hash
 from custlens.operators import metrics as m
+from custlens.operators.intervals import conformal_quantiles
 from custlens.operators.ranking import percentiles
 from custlens.plans.features import (customer_split, future_value_labels, invoice_gap_stats,
                                      monthly_sequences, profile_features, ratio_features,
-                                     retail_window_frames, series_summary, train_median_fill, vip_labels)
+                                     retail_window_frames, series_summary, stratified_split, train_median_fill,
+                                     vip_labels)
+from custlens.session import shared_dir, store
+from custlens.sources.sinks import write_table
 
 KEY = ["window_id", "CustomerID"]
 RFM = ["Recency", "Frequency", "Monetary"]
@@ -33,10 +41,21 @@ SEQUENCE = ["seq_mean", "seq_std", "seq_max", "seq_recent3_mean", "seq_recent3_m
             "seq_trend"]
 RATIOS = ["log_Monetary", "log_Frequency", "log_AvgOrderValue", "M_per_F", "M_per_T", "Active_ratio"]
 FEATURES = RFM + PROFILE + SEQUENCE + RATIOS
-# Boosted trees run one distributed pass per round, so they are kept to tens of rounds;
-# the hurdle stages use forests, whose trees grow together in the same passes.
-GBT_ROUNDS, GBT_DEPTH = 15, 4
+# Boosting stops when a held-out slice of the training rows no longer improves; the number of
+# rounds only bounds it.
+GBT_ROUNDS, GBT_DEPTH, HELD_OUT = 200, 4, 0.15
+VALUE_TREES, VALUE_DEPTH = 300, 12
+# The hurdle stages are refitted for every window and feature set.
 FOREST_TREES, FOREST_DEPTH = 60, 6
+# Fits that run at the same time; each is a chain of short jobs that leaves most cores idle.
+PARALLEL_FITS = 6
+
+
+def side_by_side(spark: SparkSession, fits: Sequence[Callable[[], DataFrame]]) -> list[DataFrame]:
+    """Results of the given fits, in their order, with several running at once."""
+    same_session = inheritable_thread_target(spark)
+    with ThreadPoolExecutor(PARALLEL_FITS) as pool:
+        return list(pool.map(lambda fit: fit(), [same_session(fit) for fit in fits]))
 
 
 def model_table(spark: SparkSession, source_dir: str, window_ids: Sequence[int] | None = None) -> DataFrame:
@@ -110,22 +129,27 @@ def _assemble(features: Sequence[str]) -> VectorAssembler:
 
 
 def _fit_predict(estimator, train: DataFrame, test: DataFrame, features: Sequence[str], label: str,
-                 out: str, scale: bool = False) -> DataFrame:
+                 out: str, scale: bool = False, save_to: str | None = None) -> DataFrame:
     stages = [_assemble(features)]
     if scale:
         stages.append(StandardScaler(inputCol="features", outputCol="scaled", withMean=True, withStd=True))
         estimator = estimator.setFeaturesCol("scaled")
     model = Pipeline(stages=[*stages, estimator.setLabelCol(label).setPredictionCol(out)]).fit(train)
+    if save_to:
+        model.save(save_to)
     return model.transform(test)
 
 
 def hurdle_scores(train: DataFrame, test: DataFrame, features: Sequence[str] = FEATURES,
-                  seed: int = 7, variant: str = "log1p") -> DataFrame:
-    """p = P(label > 0) x conditional spend from a log-scale regression with lognormal correction."""
+                  seed: int = 7, variant: str = "log1p", save_to: str | None = None) -> DataFrame:
+    """p = P(label > 0) x conditional spend from a log-scale regression with lognormal correction.
+
+    ``save_to`` names a folder for both fitted stages, ``purchase`` and ``spend``.
+    """
     tr = train.withColumn("_buy", (F.col("ActualCLV") > 0).cast("double"))
     clf = RandomForestClassifier(numTrees=FOREST_TREES, maxDepth=FOREST_DEPTH, seed=seed).setProbabilityCol(
         "_prob").setRawPredictionCol("_raw")
-    p = _fit_predict(clf, tr, test, features, "_buy", "_cls").withColumn(
+    p = _fit_predict(clf, tr, test, features, "_buy", "_cls", save_to=save_to and f"{save_to}/purchase").withColumn(
         "p_purchase", vector_to_array("_prob")[1]).drop("features", "_prob", "_raw", "_cls")
     pos = train.filter(F.col("ActualCLV") > 0)
     target = F.log1p("ActualCLV") if variant == "log1p" else F.log("ActualCLV")
@@ -133,6 +157,8 @@ def hurdle_scores(train: DataFrame, test: DataFrame, features: Sequence[str] = F
     fit_rows, hold = pos.filter(~F.col("_hold")), pos.filter(F.col("_hold"))
     reg = RandomForestRegressor(numTrees=FOREST_TREES, maxDepth=FOREST_DEPTH, seed=seed)
     pipe = Pipeline(stages=[_assemble(features), reg.setLabelCol("_y").setPredictionCol("_m")]).fit(fit_rows)
+    if save_to:
+        pipe.save(f"{save_to}/spend")
     resid_rows = hold if variant == "log1p" else fit_rows
     v = pipe.transform(resid_rows).agg(F.coalesce(F.var_pop(F.col("_y") - F.col("_m")), F.lit(0.0)).alias("_v"))
     scored = pipe.transform(p.drop("features")).crossJoin(F.broadcast(v))
@@ -145,30 +171,33 @@ def hurdle_scores(train: DataFrame, test: DataFrame, features: Sequence[str] = F
 
 
 def learned_scores(train: DataFrame, test: DataFrame, model: str, features: Sequence[str] = FEATURES,
-                   seed: int = 7) -> DataFrame:
-    """Test-row scores of one learned model, in currency units, clipped at 0."""
-    log_y = train.withColumn("_ly", F.log1p("ActualCLV"))
+                   seed: int = 7, save_to: str | None = None) -> DataFrame:
+    """Test-row scores of one learned model, in currency units, clipped at 0.
+
+    ``save_to`` names a new folder for the fitted model.
+    """
+    log_y = train.withColumns({"_ly": F.log1p("ActualCLV"), "_held": unit_hash("CustomerID", f"held{seed}") < HELD_OUT})
+    boosted = GBTRegressor(maxIter=GBT_ROUNDS, maxDepth=GBT_DEPTH, seed=seed, validationIndicatorCol="_held")
     if model == "linear":
-        out = _fit_predict(LinearRegression(solver="normal"), train, test, features, "ActualCLV", "_p", scale=True)
+        out = _fit_predict(LinearRegression(solver="normal"), train, test, features, "ActualCLV", "_p", scale=True,
+                           save_to=save_to)
         score = F.col("_p")
     elif model == "ridge_log":
         out = _fit_predict(LinearRegression(regParam=0.1, elasticNetParam=0.0, solver="normal"), log_y, test,
-                           features, "_ly", "_p", scale=True)
+                           features, "_ly", "_p", scale=True, save_to=save_to)
         score = F.expm1("_p")
     elif model == "random_forest":
-        out = _fit_predict(RandomForestRegressor(numTrees=FOREST_TREES, maxDepth=FOREST_DEPTH, seed=seed), log_y,
-                           test, features, "_ly", "_p")
+        out = _fit_predict(RandomForestRegressor(numTrees=VALUE_TREES, maxDepth=VALUE_DEPTH, seed=seed), log_y,
+                           test, features, "_ly", "_p", save_to=save_to)
         score = F.expm1("_p")
     elif model in ("boosted_raw", "boosted_trees"):
-        out = _fit_predict(GBTRegressor(maxIter=GBT_ROUNDS, maxDepth=GBT_DEPTH, seed=seed), train, test, features,
-                           "ActualCLV", "_p")
+        out = _fit_predict(boosted, log_y, test, features, "ActualCLV", "_p", save_to=save_to)
         score = F.col("_p")
     elif model == "boosted_log":
-        out = _fit_predict(GBTRegressor(maxIter=GBT_ROUNDS, maxDepth=GBT_DEPTH, seed=seed), log_y, test, features,
-                           "_ly", "_p")
+        out = _fit_predict(boosted, log_y, test, features, "_ly", "_p", save_to=save_to)
         score = F.expm1("_p")
     elif model == "hurdle":
-        return hurdle_scores(train, test, features, seed).drop("p_purchase")
+        return hurdle_scores(train, test, features, seed, save_to=save_to).drop("p_purchase")
     else:
         raise ValueError(f"unknown model {model}")
     return out.select(*KEY, F.col("ActualCLV").alias("actual"),
@@ -176,7 +205,8 @@ def learned_scores(train: DataFrame, test: DataFrame, model: str, features: Sequ
 
 
 def ziln_scores(train: DataFrame, test: DataFrame, features: Sequence[str] = FEATURES) -> DataFrame:
-    """Zero-inflated lognormal: logistic p, linear mu on ln y, gamma-free sigma from residuals."""
+    """Zero-inflated lognormal: logistic p, linear mu on ln y, and a gamma regression of
+    its squared residuals, which gives every customer a sigma of their own."""
     tr = train.withColumn("_buy", (F.col("ActualCLV") > 0).cast("double"))
     lr = LogisticRegression(maxIter=100, regParam=0.01).setProbabilityCol("_prob").setRawPredictionCol("_raw")
     p = _fit_predict(lr, tr, test, features, "_buy", "_cls", scale=True)
@@ -186,15 +216,18 @@ def ziln_scores(train: DataFrame, test: DataFrame, features: Sequence[str] = FEA
                                 StandardScaler(inputCol="features", outputCol="scaled", withMean=True, withStd=True),
                                 LinearRegression(featuresCol="scaled", labelCol="_ly", predictionCol="_mu",
                                                  regParam=0.1)]).fit(pos)
-    sig = mu_model.transform(pos).agg(F.sqrt(F.avg((F.col("_ly") - F.col("_mu")) ** 2)).alias("_sig"))
-    scored = mu_model.transform(p.drop("features", "scaled")).crossJoin(F.broadcast(sig))
+    residuals = mu_model.transform(pos).withColumn("_r2", F.greatest((F.col("_ly") - F.col("_mu")) ** 2, F.lit(1e-4)))
+    spread = GeneralizedLinearRegression(family="gamma", link="log", featuresCol="scaled", labelCol="_r2",
+                                         predictionCol="_s2", regParam=1.0).fit(residuals)
+    scored = spread.transform(mu_model.transform(p.drop("features", "scaled")))
     mu = F.least(F.greatest(F.col("_mu"), F.lit(-10.0)), F.lit(15.0))
-    sigma = F.least(F.greatest(F.coalesce(F.col("_sig"), F.lit(1.0)), F.lit(0.01)), F.lit(3.0))
+    sigma = F.least(F.greatest(F.sqrt("_s2"), F.lit(0.01)), F.lit(3.0))
     value = F.least(F.col("p") * F.exp(mu + sigma * sigma / 2), F.lit(200000.0))
     return scored.select(*KEY, F.col("ActualCLV").alias("actual"), "p", mu.alias("mu"), sigma.alias("sigma"),
                          F.greatest(F.lit(0.0), value).alias("score"))
 
 
+VALUE_MODELS = ["linear", "ridge_log", "random_forest", "boosted_raw", "boosted_log"]
 BENCHMARK_MODELS = ["mean", "past_revenue", "rfm_score", "linear", "ridge_log", "random_forest",
                     "boosted_trees", "hurdle"]
 
@@ -211,19 +244,19 @@ def benchmark_scores(table: DataFrame, models: Sequence[str] = BENCHMARK_MODELS,
              base.select(*KEY, "actual", F.col("monetary_score").alias("score")).withColumn("model", F.lit("past_revenue")),
              base.select(*KEY, "actual", F.col("rfm_score").alias("score")).withColumn("model", F.lit("rfm_score"))]
     errors: dict = {}
-    for w in window_ids(table):
+
+    def fit(w, model: str) -> DataFrame | None:
         tw = table.filter(F.col("window_id") == w)
-        train, test = tw.filter(F.col("part") == "train"), tw.filter(F.col("part") == "test")
-        for model in models:
-            if model in ("mean", "past_revenue", "rfm_score"):
-                continue
-            try:
-                parts.append(learned_scores(train, test, model, features).withColumn("model", F.lit(model)))
-            except Exception as exc:  # a failing model becomes an error row, the rest still run
-                errors[(w, model)] = f"{type(exc).__name__}: {exc}"[:500]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
+        try:
+            return learned_scores(tw.filter(F.col("part") == "train"), tw.filter(F.col("part") == "test"), model,
+                                  features).withColumn("model", F.lit(model))
+        except Exception as exc:  # a failing model becomes an error row, the rest still run
+            errors[(w, model)] = f"{type(exc).__name__}: {exc}"[:500]
+            return None
+
+    learned = [mo for mo in models if mo not in ("mean", "past_revenue", "rfm_score")]
+    fitted = side_by_side(table.sparkSession, [partial(fit, w, mo) for w in window_ids(table) for mo in learned])
+    out = reduce(DataFrame.unionByName, [*parts, *[f for f in fitted if f is not None]])
     return out.filter(F.col("model").isin(list(models))), errors
 
 
@@ -254,42 +287,41 @@ def run_baseline_value_scores(spark: SparkSession, source_dir: str) -> DataFrame
 
 
 def run_regression_value_models(spark: SparkSession, source_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Fit the regression models on window 3 and score its test customers."""
-    table = model_table(spark, source_dir, [3]).persist()
+    """Fit the regression models on window 3, save them and score its test customers."""
+    out = out_dir or shared_dir(spark, "value-models")
+    table = store(model_table(spark, source_dir, [3]), "value-features")
     train, test = table.filter(F.col("part") == "train"), table.filter(F.col("part") == "test")
-    parts = [learned_scores(train, test, mo).withColumn("model", F.lit(mo))
-             for mo in ["linear", "ridge_log", "random_forest", "boosted_raw", "boosted_log"]]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out.select("model", "CustomerID", "actual", "score")
+    parts = side_by_side(spark, [partial(learned_scores, train, test, mo, save_to=f"{out}/{mo}")
+                                 for mo in VALUE_MODELS])
+    named = [p.withColumn("model", F.lit(mo)) for p, mo in zip(parts, VALUE_MODELS)]
+    return reduce(DataFrame.unionByName, named).select("model", "CustomerID", "actual", "score")
 
 
-def run_hurdle_clv_model(spark: SparkSession, source_dir: str) -> DataFrame:
-    table = model_table(spark, source_dir).persist()
-    parts = []
-    for w in window_ids(table):
+def run_hurdle_clv_model(spark: SparkSession, source_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Fit the hurdle model on every window; both stages and the score table are stored."""
+    out = out_dir or shared_dir(spark, "hurdle")
+    table = store(model_table(spark, source_dir), "value-features")
+
+    def fit(w) -> DataFrame:
         tw = table.filter(F.col("window_id") == w)
-        parts.append(hurdle_scores(tw.filter(F.col("part") == "train"), tw.filter(F.col("part") == "test")))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out.select("window_id", "CustomerID", "actual", "p_purchase", "score")
+        return hurdle_scores(tw.filter(F.col("part") == "train"), tw.filter(F.col("part") == "test"),
+                             save_to=f"{out}/models/window_{w}")
+    scores = reduce(DataFrame.unionByName, side_by_side(spark, [partial(fit, w) for w in window_ids(table)]))
+    scores = scores.select("window_id", "CustomerID", "actual", "p_purchase", "score")
+    write_table(scores, f"{out}/scores")
+    return spark.read.schema(scores.schema).parquet(f"{out}/scores")
 
 
 def run_ziln_value_model(spark: SparkSession, source_dir: str) -> DataFrame:
-    table = model_table(spark, source_dir, [3]).persist()
+    table = store(model_table(spark, source_dir, [3]), "value-features")
     return ziln_scores(table.filter(F.col("part") == "train"), table.filter(F.col("part") == "test")).select(
         "window_id", "CustomerID", "actual", "p", "mu", "sigma", "score")
 
 
 def run_clv_walkforward_benchmark(spark: SparkSession, source_dir: str, out_dir: str | None = None) -> DataFrame:
     """Every model on every window; the score table and metrics table are stored."""
-    from custlens.session import shared_dir
-    from custlens.sources.sinks import write_table
-
     out = out_dir or shared_dir(spark, "clv-benchmark")
-    table = model_table(spark, source_dir).persist()
+    table = store(model_table(spark, source_dir), "value-features")
     scores, errors = benchmark_scores(table)
     write_table(scores.select("window_id", "model", "CustomerID", "actual", "score"), f"{out}/scores",
                 partition_by=["window_id"])
@@ -302,75 +334,52 @@ def run_clv_walkforward_benchmark(spark: SparkSession, source_dir: str, out_dir:
 
 # ----------------------------------------------------------------------------- prediction intervals
 
-QUANTILE_BINS = 10
-
-
-def binned_quantiles(fit: DataFrame, score: str, label: str, probs: Sequence[float],
-                     bins: int = QUANTILE_BINS) -> tuple[DataFrame, DataFrame]:
-    """Conditional quantiles of ``label`` within equal-count bins of ``score``.
-
-    Returns (bin edges, per-bin quantiles). Each bin holds about n / bins fitting rows;
-    quantiles are exact and interpolated within the bin.
-    """
-    from custlens.operators.ranking import rank_bucket, rank_rows
+# A leaf needs enough customers for its outer quantiles.
+LEAF_ROWS, QUANTILE_DEPTH = 40, 5
 
-    ranked = rank_rows(fit, [(score, "asc"), ("CustomerID", "asc")], ["window_id"], rank_col="_r", size_col="_n")
-    binned = ranked.withColumn("bin", rank_bucket("_r", "_n", bins))
-    edges = binned.groupBy("window_id", "bin").agg(F.max(score).alias("upper_edge"))
-    q = percentiles(binned, label, list(probs), ["window_id", "bin"], id_col="CustomerID")
-    return edges, q
 
-
-def assign_bin(rows: DataFrame, edges: DataFrame, score: str) -> DataFrame:
-    """Bin of each row: the first bin whose upper edge reaches the score (last bin above)."""
-    lists = edges.groupBy("window_id").agg(F.array_sort(F.collect_list(F.struct("upper_edge", "bin"))).alias("_e"))
-    j = rows.join(F.broadcast(lists), "window_id")
-    hit = F.filter("_e", lambda e: e["upper_edge"] >= F.col(score))
-    first = F.get(hit, 0)["bin"]
-    return j.withColumn("bin", F.coalesce(first, F.element_at("_e", -1)["bin"])).drop("_e")
+def quantile_leaves(rows: DataFrame, features: Sequence[str]) -> DataFrame:
+    """Add each row's ``leaf`` in its window's regression tree, grown on the rows whose role is "fit"."""
+    tree = DecisionTreeRegressor(maxDepth=QUANTILE_DEPTH, minInstancesPerNode=LEAF_ROWS, seed=7, labelCol="_ly",
+                                 predictionCol="_m", leafCol="leaf")
+    parts = []
+    for w in window_ids(rows.filter(F.col("role") == "fit")):
+        here = rows.filter(F.col("window_id") == w)
+        model = Pipeline(stages=[_assemble(features), tree]).fit(here.filter(F.col("role") == "fit"))
+        parts.append(model.transform(here).select(*KEY, "role", "ActualCLV", "_ly", "leaf"))
+    return reduce(DataFrame.unionByName, parts)
 
 
-def quantile_conformal(table: DataFrame, alpha: float = 0.05) -> DataFrame:
-    """Conformalised quantile intervals per window: binned quantiles of ln(1 + y) by past
-    revenue on the fitting part, corrected on the calibration part, applied to test rows."""
-    from custlens.operators.intervals import conformal_level
-    from custlens.plans.features import stratified_split
+def quantile_conformal(table: DataFrame, features: Sequence[str] = FEATURES, alpha: float = 0.05) -> DataFrame:
+    """Conformalised quantile intervals of the test rows, per window.
 
-    train = table.filter(F.col("part") == "train").select(*KEY, "Monetary", "ActualCLV", "IsVIP")
+    A tree over all features groups customers of similar future value; the quantiles of
+    ln(1 + y) in its leaves are the raw interval. The calibration half of the training rows,
+    which the tree never saw, corrects it.
+    """
+    train = table.filter(F.col("part") == "train")
     split = stratified_split(train, ["window_id", "IsVIP"], "CustomerID", 0.5, salt="calibration",
-                             out="_role", picked="calibration", rest="fit")
-    fit = split.filter(F.col("_role") == "fit").withColumn("_ly", F.log1p("ActualCLV"))
-    edges, q = binned_quantiles(fit, "Monetary", "_ly", [alpha / 2, 1 - alpha / 2])
-
-    def bounds(rows: DataFrame) -> DataFrame:
-        b = assign_bin(rows, edges, "Monetary").join(q, ["window_id", "bin"])
-        return b.withColumn("lo", F.expm1("p0")).withColumn("hi", F.expm1("p1"))
-
-    calib = bounds(split.filter(F.col("_role") == "calibration"))
-    e = calib.select("window_id", "CustomerID",
-                     F.greatest(F.col("lo") - F.col("ActualCLV"), F.col("ActualCLV") - F.col("hi")).alias("e"))
-    counts = {r["window_id"]: r["n"] for r in e.groupBy("window_id").agg(F.count(F.lit(1)).alias("n")).collect()}
-    qs = None
-    for w, n in counts.items():
-        part = percentiles(e.filter(F.col("window_id") == w), "e", [conformal_level(n, alpha)], ["window_id"],
-                           id_col="CustomerID").withColumnRenamed("p0", "q")
-        qs = part if qs is None else qs.unionByName(part)
-    test = bounds(table.filter(F.col("part") == "test").select(*KEY, "Monetary", "ActualCLV"))
-    out = test.join(F.broadcast(qs), "window_id")
-    return out.select(*KEY, F.col("ActualCLV").alias("actual"), F.col("lo").alias("raw_lower"),
-                      F.col("hi").alias("raw_upper"),
-                      F.greatest(F.lit(0.0), F.col("lo") - F.col("q")).alias("lower"),
-                      F.greatest(F.col("hi") + F.col("q"), F.greatest(F.lit(0.0), F.col("lo") - F.col("q")))
-                      .alias("upper"))
+                             out="role", picked="calibration", rest="fit")
+    columns = [*KEY, "role", "ActualCLV", *features]
+    rows = split.select(*columns).unionByName(
+        table.filter(F.col("part") == "test").withColumn("role", F.lit("test")).select(*columns))
+    leaves = store(quantile_leaves(store(rows.withColumn("_ly", F.log1p("ActualCLV")), "roles"), features), "leaves")
+    q = percentiles(leaves.filter(F.col("role") == "fit"), "_ly", [alpha / 2, 1 - alpha / 2], ["window_id", "leaf"],
+                    id_col="CustomerID")
+    raw = leaves.join(q, ["window_id", "leaf"]).select(
+        *KEY, "role", F.col("ActualCLV").alias("actual"), F.expm1("p0").alias("raw_lower"), F.expm1("p1").alias("raw_upper"))
+    errors = raw.filter(F.col("role") == "calibration").select(
+        *KEY, F.greatest(F.col("raw_lower") - F.col("actual"), F.col("actual") - F.col("raw_upper")).alias("e"))
+    out = raw.filter(F.col("role") == "test").join(F.broadcast(conformal_quantiles(errors, alpha, ["window_id"])), "window_id")
+    lower = F.greatest(F.lit(0.0), F.col("raw_lower") - F.col("q"))
+    return out.select(*KEY, "actual", "raw_lower", "raw_upper", lower.alias("lower"),
+                      F.greatest(F.col("raw_upper") + F.col("q"), lower).alias("upper"))
 
 
 def run_quantile_conformal_intervals(spark: SparkSession, source_dir: str, out_dir: str | None = None) -> DataFrame:
     """Intervals for every window's test customers; stores them and per-window coverage."""
-    from custlens.session import shared_dir
-    from custlens.sources.sinks import write_table
-
     out = out_dir or shared_dir(spark, "intervals")
-    table = model_table(spark, source_dir).persist()
+    table = store(model_table(spark, source_dir), "value-features")
     intervals = quantile_conformal(table)
     write_table(intervals, f"{out}/intervals", partition_by=["window_id"])
     stored = spark.read.parquet(f"{out}/intervals")
@@ -427,9 +436,6 @@ def grocery_table(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def run_grocery_walkforward_benchmark(spark: SparkSession, source_dir: str, out_dir: str | None = None) -> DataFrame:
-    from custlens.session import shared_dir
-    from custlens.sources.sinks import write_table
-
     out = out_dir or shared_dir(spark, "grocery-benchmark")
     write_table(grocery_table(spark, source_dir), f"{out}/features", partition_by=["window_id"])
     table = spark.read.parquet(f"{out}/features").persist()
@@ -442,9 +448,6 @@ def run_grocery_walkforward_benchmark(spark: SparkSession, source_dir: str, out_
 
 def run_grocery_feature_build(spark: SparkSession, source_dir: str, out_dir: str | None = None) -> DataFrame:
     """Store the grocery household feature table (all week windows), partitioned by window."""
-    from custlens.session import shared_dir
-    from custlens.sources.sinks import write_table
-
     path = f"{out_dir or shared_dir(spark, 'grocery-features')}/features"
     write_table(grocery_table(spark, source_dir), path, partition_by=["window_id"])
     return spark.read.parquet(path)
@@ -514,7 +517,7 @@ def permutation_importance(train: DataFrame, test: DataFrame, features: Sequence
 
 
 def run_permutation_importance(spark: SparkSession, source_dir: str) -> DataFrame:
-    table = model_table(spark, source_dir, [3]).persist()
+    table = store(model_table(spark, source_dir, [3]), "value-features")
     return permutation_importance(table.filter(F.col("part") == "train"), table.filter(F.col("part") == "test"))
 
 
@@ -558,6 +561,6 @@ def ensemble_summary(draws: DataFrame) -> DataFrame:
 
 
 def run_ensemble_uncertainty(spark: SparkSession, source_dir: str) -> DataFrame:
-    table = model_table(spark, source_dir, [3]).persist()
+    table = store(model_table(spark, source_dir, [3]), "value-features")
     draws = ensemble_draws(table.filter(F.col("part") == "train"), table.filter(F.col("part") == "test"))
     return ensemble_summary(draws)

@@ -165,7 +165,7 @@ def clean_upload(text_lines: DataFrame) -> DataFrame:
     if "invoice" in cols:
         basket = F.col(cols["invoice"])
     else:
-        basket = F.concat_ws("|", cust, F.date_format(date, "yyyy-MM-dd HH:mm:ss"))
+        basket = F.concat_ws("|", cust, F.col(cols["date"]))
     if "country" in cols:
         c = F.col(cols["country"])
         country = F.when(c.isNull() | (c == ""), F.lit("Unknown")).otherwise(c)

@@ -61,13 +61,21 @@ def incremental_rollup(summarise: Callable[[DataFrame], DataFrame],
         spark = batch.sparkSession
         contrib = summarise(batch).withColumn("batch", F.lit(int(batch_id)))
         _overwrite_partitions(contrib, contrib_path, ["part", "batch"])
-        touched = spark.read.parquet(contrib_path).filter(F.col("batch") == int(batch_id)).select(
-            "part").distinct()
-        current = spark.read.parquet(contrib_path).join(F.broadcast(touched), "part", "left_semi")
+        # the declared schema lets a first batch without any row pass
+        stored = spark.read.schema(contrib.schema).parquet(contrib_path)
+        touched = stored.filter(F.col("batch") == int(batch_id)).select("part").distinct()
+        current = stored.join(F.broadcast(touched), "part", "left_semi")
         _overwrite_partitions(rollup(current), state_path, ["part"])
     return handle
 
 
+def read_state(spark: SparkSession, path: str, summarise: Callable[[DataFrame], DataFrame],
+               rollup: Callable[[DataFrame], DataFrame], source_schema) -> DataFrame:
+    """The state table that ``incremental_rollup`` keeps, also while it has no rows."""
+    schema = rollup(summarise(spark.createDataFrame([], source_schema))).schema
+    return spark.read.schema(schema).parquet(path)
+
+
 def run_stream(stream: DataFrame, handler, checkpoint: str, available_now: bool = True):
     """Start a foreachBatch query; with ``available_now`` process what is there and stop."""
     writer = stream.writeStream.foreachBatch(handler).option("checkpointLocation", checkpoint)
@@ -124,7 +132,7 @@ def monthly_kpis_stream(spark: SparkSession, landing_dir: str, out_dir: str,
 
 
 def read_monthly_kpis(spark: SparkSession, out_dir: str) -> DataFrame:
-    return spark.read.parquet(f"{out_dir}/monthly_kpis").select(
+    return read_state(spark, f"{out_dir}/monthly_kpis", _kpi_summary, _kpi_rollup, RETAIL_LINES).select(
         "year_month", "active_customers", "n_invoices", "revenue", "revenue_per_active")
 
 
@@ -160,7 +168,7 @@ def customer_state_stream(spark: SparkSession, landing_dir: str, out_dir: str,
 
 
 def read_customer_state(spark: SparkSession, out_dir: str) -> DataFrame:
-    return spark.read.parquet(f"{out_dir}/customer_state").select(
+    return read_state(spark, f"{out_dir}/customer_state", _customer_summary, _customer_rollup, RETAIL_LINES).select(
         F.col("CustomerID").alias("customer_id"), "first_purchase", "last_purchase", "n_invoices",
         "n_lines", "revenue")
 
@@ -189,7 +197,7 @@ def basket_stream(spark: SparkSession, landing_dir: str, out_dir: str,
 
 
 def read_baskets(spark: SparkSession, out_dir: str) -> DataFrame:
-    return spark.read.parquet(f"{out_dir}/baskets").select(*BASKET_COLUMNS)
+    return read_state(spark, f"{out_dir}/baskets", _basket_summary, _basket_rollup, LOYALTY_LINES).select(*BASKET_COLUMNS)
 
 
 # ----------------------------------------------------------------------------- jobs

@@ -89,3 +89,20 @@ def test_signed_rank_sums_are_zero_without_differences(spark):
 
     row = wilcoxon_test(spark.createDataFrame([(1, 0.0), (2, 0.0)], "window_id int, d double")).first()
     assert (row["n"], row["w_plus"], row["w_minus"], row["w"], row["p_value"]) == (0, 0.0, 0.0, None, None)
+
+
+def test_window_without_buyers_keeps_its_row(spark):
+    # made-up scores: nobody bought in window 2
+    rows = [(1, 1, 10.0, 8.0), (1, 2, 20.0, 20.0), (2, 1, 0.0, 5.0)]
+    df = spark.createDataFrame(rows, "window_id int, CustomerID long, actual double, score double")
+    out = {r["window_id"]: r for r in m.positive_spend_metrics(df, ["window_id"]).collect()}
+    assert tuple(out[2])[1:] == (0, None, None, None, None)
+    assert out[1]["n_pos"] == 2 and out[1]["mae"] == 1.0 and out[1]["mape"] == 10.0
+
+
+def test_first_table_wins_among_repeated_results(spark):
+    cols = "window_id int, model string, normalized_gini double, capture_10 double, mae double"
+    first = spark.createDataFrame([(1, "a", 0.9, 50.0, 1.0)], cols)
+    second = spark.createDataFrame([(1, "a", 0.1, 10.0, 9.0), (2, "a", 0.7, 30.0, 3.0)], cols)
+    board = ev.model_leaderboard(ev.stack_results(first, second)).first()
+    assert board["n_windows"] == 2 and abs(board["gini_mean"] - 0.8) < 1e-12

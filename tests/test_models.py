@@ -8,6 +8,7 @@ import random
 from pyspark.sql import functions as F
 
 from custlens.operators import metrics as m
+from custlens.plans import ablation
 from custlens.plans import models as mo
 
 
@@ -45,3 +46,48 @@ def test_ignored_feature_has_zero_importance(spark):
     # a constant column is never used by a split, so shuffling it changes nothing
     assert imp["constant"]["importance_mean"] == 0.0 and imp["constant"]["importance_std"] == 0.0
     assert imp["driver"]["importance_mean"] > 0.0
+
+
+def test_intervals_cover_and_use_every_feature(spark):
+    df = _planted(spark, n=1500).withColumn("IsVIP", F.lit(0))
+    rows = mo.quantile_conformal(df, ["noise", "driver"]).toPandas()
+    assert len(rows) == 300 and (rows["lower"] <= rows["upper"]).all()
+    covered = ((rows["lower"] <= rows["actual"]) & (rows["actual"] <= rows["upper"])).mean()
+    assert abs(covered - 0.95) < 3 * math.sqrt(0.0475 / len(rows))
+    # spend depends on the second feature alone, so its leaves must differ
+    assert rows["raw_upper"].nunique() > 2
+
+
+def test_sigma_is_the_customers_own(spark):
+    df = _planted(spark)
+    rows = mo.ziln_scores(df.filter("part = 'train'"), df.filter("part = 'test'"), ["driver", "noise"]).toPandas()
+    assert rows["sigma"].nunique() > 10 and rows["sigma"].between(0.01, 3).all() and rows["p"].between(0, 1).all()
+    assert rows["score"].between(0, 200000).all()
+
+
+def test_saved_models_score_alike(spark, tmp_path):
+    from pyspark.ml import PipelineModel
+
+    df = _planted(spark, n=200)
+    train, test = df.filter("part = 'train'"), df.filter("part = 'test'")
+    scores = mo.learned_scores(train, test, "boosted_log", ["driver", "noise"], save_to=f"{tmp_path}/model")
+    again = PipelineModel.load(f"{tmp_path}/model").transform(test).select(
+        "CustomerID", F.greatest(F.lit(0.0), F.expm1("_p")).alias("again"))
+    assert scores.join(again, "CustomerID").filter("abs(score - again) > 1e-9").count() == 0
+    # boosting stops early on the held-out slice
+    assert len(PipelineModel.load(f"{tmp_path}/model").stages[-1].trees) < mo.GBT_ROUNDS
+
+
+def test_group_losses_match_a_hand_worked_test(spark):
+    # made-up Gini values of two windows-by-variant fits: losses 0.1, 0.2, 0.1
+    rows = [(w, "full", g) for w, g in [(1, 0.5), (2, 0.6), (3, 0.7)]] + \
+           [(w, "taste", g) for w, g in [(1, 0.4), (2, 0.4), (3, 0.6)]]
+    out = ablation.group_losses(spark.createDataFrame(rows, "window_id int, feature_set string, normalized_gini double")).first()
+    assert out["dropped_group"] == "taste" and out["n_windows"] == 3
+    assert abs(out["t"] - 4.0) < 1e-9 and abs(out["p_value"] - 0.05719095841793653) < 1e-9
+
+
+def test_refits_report_every_window_and_set(spark):
+    quality = ablation.refit_quality(_planted(spark, n=300), {"noise": ["noise"], "both": ["noise", "driver"]})
+    gini = {r["feature_set"]: (r["n_features"], r["normalized_gini"]) for r in quality.collect()}
+    assert gini["noise"][0] == 1 and gini["both"][0] == 2 and gini["both"][1] > gini["noise"][1]

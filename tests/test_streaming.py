@@ -83,3 +83,18 @@ def test_replayed_batch_is_not_counted_twice(spark, sf_dir, duck):
     handler(raw, 0)
     handler(raw, 0)
     compare_with_sql(jobs.read_baskets(spark, out), duck, loyalty.LOYALTY_BASKETS_SQL)
+
+
+def test_first_batch_without_clean_lines(spark, sf_dir, duck):
+    """A stream whose first file holds only lines without a customer goes on with the next."""
+    lines = pq.read_table(f"{sf_dir}/retail_lines.parquet")
+    guests = lines.filter(lines["CustomerID"].is_null())
+    landing, staged = tempfile.mkdtemp(prefix="landing-"), tempfile.mkdtemp(prefix="stage-")
+    out = tempfile.mkdtemp(prefix="kpis-")
+    for name, part in [("retail_lines-0", guests), ("retail_lines-1", lines.filter(lines["CustomerID"].is_valid()))]:
+        pq.write_table(part, f"{staged}/{name}.parquet")
+        _arrive(landing, f"{staged}/{name}.parquet")
+        jobs.monthly_kpis_stream(spark, landing, out).awaitTermination()
+        if part is guests:
+            assert jobs.read_monthly_kpis(spark, out).count() == 0
+    compare_with_sql(jobs.read_monthly_kpis(spark, out), duck, descriptive.MONTHLY_ACTIVE_SQL)
