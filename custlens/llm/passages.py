@@ -18,8 +18,9 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import xxhash
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType
 
 from custlens.llm.components import connected_components
 from custlens.session import store
@@ -57,10 +58,17 @@ def signatures(words: list[str], rng_a: np.ndarray, rng_b: np.ndarray) -> np.nda
     return (key ^ np.arange(BANDS, dtype=np.uint64)).view(np.int64)
 
 
-def shingles(text: str) -> Column:
-    """Distinct word shingles of a text column."""
-    words = F.split(F.trim(F.regexp_replace(text, r"\s+", " ")), " ")
-    return F.transform(F.sequence(F.lit(1), F.size(words) - (SHINGLE - 1)), lambda i: F.xxhash64(F.slice(words, i, SHINGLE)))
+def shingles(text: str) -> set[tuple[str, ...]]:
+    """Distinct word shingles of a paragraph."""
+    words = WORD.findall(text)
+    return set(zip(*(words[i:] for i in range(SHINGLE))))
+
+
+@F.pandas_udf(DoubleType())
+def jaccard(left: pd.Series, right: pd.Series) -> pd.Series:
+    """Share of the shingles of two paragraphs that both hold."""
+    pairs = ((shingles(a), shingles(b)) for a, b in zip(left, right))
+    return pd.Series([len(a & b) / max(len(a | b), 1) for a, b in pairs], dtype="float64")
 
 
 def similar_pairs(units: DataFrame) -> DataFrame:
@@ -77,9 +85,8 @@ def similar_pairs(units: DataFrame) -> DataFrame:
     pairs = store(near.select(F.explode(F.array("_least", "_next")).alias("a"), F.col("hash").alias("b"))
                   .where("a IS NOT NULL AND a != b").select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct(), "pairs")
     text = lambda side: units.select(F.col("hash").alias(side), F.col("text").alias(f"_{side}"))
-    both = pairs.join(text("a"), "a").join(text("b"), "b").withColumns({"_a": shingles("_a"), "_b": shingles("_b")})
-    common = F.size(F.array_intersect("_a", "_b"))
-    return both.where(common >= SIMILARITY * F.size(F.array_union("_a", "_b"))).select("a", "b")
+    both = pairs.join(text("a"), "a").join(text("b"), "b")
+    return both.where(jaccard("_a", "_b") >= SIMILARITY).select("a", "b")
 
 
 def repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
