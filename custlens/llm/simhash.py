@@ -134,7 +134,7 @@ def leaf_links(prints: np.ndarray, shift: int, distance: int, seed: int) -> tupl
                 x, y = rows[x + i], rows[y + j]
                 new = label[x] != label[y]
                 if new.any():
-                    label = label[local_components(len(label), label[x[new]], label[y[new]])]
+                    label = local_components(len(label), label[x[new]], label[y[new]])[label]
     linked = label != np.arange(len(prints))
     a, b = np.flatnonzero(linked), label[linked]
     return a, b

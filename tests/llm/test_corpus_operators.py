@@ -145,6 +145,19 @@ def test_vantage_point_tree_loses_no_near_pair():
     assert all(own[i] & own[3000 + i] for i in range(800))
 
 
+def test_leaf_links_keep_chains_across_leaves():
+    rng = np.random.default_rng(5)
+    # each fingerprint is three bits from the one before, so few links are redundant
+    steps = np.bitwise_or.reduce(np.uint64(1) << rng.permuted(np.tile(np.arange(64, dtype=np.uint64), (60, 40, 1)), axis=2)[..., :3], axis=2)
+    steps[:, 0] = rng.integers(0, 2 ** 63, 60, dtype=np.uint64)
+    prints = rng.permutation(np.unique(np.bitwise_xor.accumulate(steps, axis=1)))
+    assert len(prints) > 4 * simhash.LEAF_ROWS
+    near = np.nonzero(np.bitwise_count(prints[:, None] ^ prints[None, :]) <= 3)
+    links = [simhash.leaf_links(prints, shift, 3, 1) for shift in (0, 32)]
+    found = components.local_components(len(prints), *map(np.concatenate, zip(*links)))
+    assert (found == components.local_components(len(prints), *near)).all()
+
+
 def test_components_of_a_chain(spark):
     links = spark.createDataFrame([(i, i + 1) for i in range(0, 40)] + [(100, 90), (7, 7)], "a long, b long")
     got = {r["node"]: r["component"] for r in components.connected_components(links).collect()}
