@@ -4,23 +4,26 @@ Lines are cut into paragraphs of one sentence, so a passage copied into the midd
 another text falls into the same paragraphs there. Each
 paragraph's word shingles give a MinHash signature in bands; the bands are few and short
 enough to find nearly every pair of the wanted similarity. Equal paragraphs are merged
-first. Of the others, those that share a band are compared by the exact Jaccard similarity
+first. Of the others, all that share a band are compared by the exact Jaccard similarity
 of their shingles. Similar paragraphs form components; in each, the first occurrence
 stays and the others are marked for removal.
+
+A short sentence says little by itself, so it is compared together with the words before it
+and repeats where all of them do.
 """
 
 from __future__ import annotations
 
 import re
 import zlib
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
+from itertools import groupby
 
 import numpy as np
 import pandas as pd
 import xxhash
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType
 
 from custlens.llm.components import connected_components
 from custlens.session import store
@@ -30,14 +33,19 @@ SHINGLE = 5
 SIMILARITY = 0.8
 # At similarity 0.8, 6 bands of 2 miss 1 pair in 450.
 BANDS, ROWS = 6, 2
-# Shorter paragraphs aren't compared.
+# Shorter paragraphs are filled up to this length with the words before them, and must be equal to repeat.
 LEAST_WORDS = 8
+# Paragraphs of one band's bucket that are compared with each other in one go; larger buckets are
+# cut into blocks, and every two blocks meet.
+BLOCK_ROWS = 2000
 # Repeated paragraphs count where they and their neighbours, at most GAP characters apart,
 # have this many words; shorter passages repeat by chance or by custom.
 PASSAGE_WORDS = 20
 GAP = 120
-SENTENCE = re.compile(r"[^\n]*?[.!?](?=\s)|[^\n]+")
-WORD = re.compile(r"\S+")
+SENTENCE = re.compile(r"[^\n]*?(?:[.!?](?=\s)|[\u3002\uff01\uff1f\uff61])|[^\n]+")
+# Thai, Lao, Burmese, Khmer, Japanese and Chinese have no blanks between words: each character counts as one.
+UNSPACED = r"\u0e00-\u0eff\u1000-\u109f\u1780-\u17ff\u3040-\u30ff\u3400-\u4dbf\u4e00-\u9fff\uf900-\ufaff\U00020000-\U0003ffff"
+WORD = re.compile(rf"[^\s{UNSPACED}]+|[{UNSPACED}]")
 
 
 def paragraphs(text: str) -> Iterator[tuple[int, int]]:
@@ -64,29 +72,50 @@ def shingles(text: str) -> set[tuple[str, ...]]:
     return set(zip(*(words[i:] for i in range(SHINGLE))))
 
 
-@F.pandas_udf(DoubleType())
-def jaccard(left: pd.Series, right: pd.Series) -> pd.Series:
-    """Share of the shingles of two paragraphs that both hold."""
-    pairs = ((shingles(a), shingles(b)) for a, b in zip(left, right))
-    return pd.Series([len(a & b) / max(len(a | b), 1) for a, b in pairs], dtype="float64")
+def bucket_links(bucket: Iterable[tuple[int, str]]) -> Iterator[tuple[int, int]]:
+    """Links that join the same groups as all pairs of similar paragraphs (hash and text) in a bucket."""
+    groups: list[list[tuple[int, set]]] = []
+    for key, text in bucket:
+        own = shingles(text)
+        n, joined, apart = len(own), [(key, own)], []
+        for group in groups:
+            for other, there in group:
+                # sets whose sizes differ too much can't be similar
+                if SIMILARITY * n <= len(there) and SIMILARITY * len(there) <= n:
+                    both = len(own & there)
+                    if both >= SIMILARITY * (n + len(there) - both):
+                        yield other, key
+                        joined += group
+                        break
+            else:
+                apart.append(group)
+        groups = [joined, *apart]
 
 
 def similar_pairs(units: DataFrame) -> DataFrame:
-    """Links ``a, b`` between the hashes of different paragraphs that are similar enough.
-
-    In a band's bucket every paragraph is compared with the bucket's smallest hash and with
-    the next larger one, so a bucket of n paragraphs costs 2 n comparisons.
-    """
+    """Links ``a, b`` between the hashes of different paragraphs that connect all similar ones that share a band."""
     keys = units.select("hash", F.explode("bands").alias("key"))
-    bucket = Window.partitionBy("key")
-    # most buckets hold one paragraph; only shared ones are sorted
-    shared = keys.groupBy("key").agg(F.count(F.lit(1)).alias("_n"), F.min("hash").alias("_least")).where("_n > 1")
-    near = keys.join(shared, "key").withColumn("_next", F.lead("hash").over(bucket.orderBy("hash")))
-    pairs = store(near.select(F.explode(F.array("_least", "_next")).alias("a"), F.col("hash").alias("b"))
-                  .where("a IS NOT NULL AND a != b").select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct(), "pairs")
-    text = lambda side: units.select(F.col("hash").alias(side), F.col("text").alias(f"_{side}"))
-    both = pairs.join(text("a"), "a").join(text("b"), "b")
-    return both.where(jaccard("_a", "_b") >= SIMILARITY).select("a", "b")
+    # most buckets hold one paragraph; only shared ones are compared
+    shared = keys.groupBy("key").agg(F.count(F.lit(1)).alias("_n")).where("_n > 1")
+    own, blocks = F.pmod(F.xxhash64("hash"), F.col("_blocks")), F.sequence(F.lit(0), F.col("_blocks") - 1)
+    meetings = F.when(F.col("_blocks") == 1, F.array(F.lit(0))).otherwise(F.transform(
+        F.filter(blocks, lambda b: b != F.col("_own")),
+        lambda b: F.least(b, "_own") * F.col("_blocks") + F.greatest(b, "_own")))
+    dealt = (keys.join(shared, "key").withColumn("_blocks", F.ceil(F.col("_n") / BLOCK_ROWS)).withColumn("_own", own)
+             .select("hash", "key", F.explode(meetings).alias("meeting")))
+
+    def compare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        rows = (row for batch in batches for row in zip(batch["key"], batch["meeting"], batch["hash"], batch["text"]))
+        links = []
+        for _, bucket in groupby(rows, key=lambda row: row[:2]):
+            links += bucket_links(row[2:] for row in bucket)
+            if len(links) > 10_000:
+                yield pd.DataFrame(links, columns=["a", "b"])
+                links = []
+        yield pd.DataFrame(links, columns=["a", "b"]).astype("int64")
+
+    return (dealt.join(units.select("hash", "text"), "hash").repartition("key", "meeting").sortWithinPartitions("key", "meeting")
+            .select("key", "meeting", "hash", "text").mapInPandas(compare, "a long, b long"))
 
 
 def repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -94,7 +123,7 @@ def repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
 
     Returns ``doc_id, start, end, passage_id, first_doc_id, removed``: positions in characters,
     the component, the document whose occurrence stays, and whether this occurrence goes. Null
-    and short texts have no passages; rows with null ids are left out; repeated rows count as
+    texts and those under ``PASSAGE_WORDS`` words have no passages; rows with null ids are left out; repeated rows count as
     occurrences of their own; other columns are ignored.
     """
     rng = np.random.default_rng(1)
@@ -104,19 +133,24 @@ def repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
         for batch in batches:
             rows = []
             for doc_id, text in zip(batch["doc_id"], batch["text"]):
+                before = []
                 for start, end in paragraphs(text):
                     part = text[start:end].strip()
                     words = WORD.findall(part)
-                    if len(words) >= LEAST_WORDS:
-                        key = xxhash.xxh64_intdigest(" ".join(words).encode()) - (1 << 63)
-                        rows.append((doc_id, start, end, len(words), key, part, signatures(words, a, b)))
+                    if not words:
+                        continue
+                    short = len(words) < LEAST_WORDS
+                    compared = (before + words)[-LEAST_WORDS:] if short else words
+                    key = xxhash.xxh64_intdigest(" ".join(compared).encode()) - (1 << 63)
+                    rows.append((doc_id, start, end, len(words), key, *((None, None) if short else (part, signatures(words, a, b)))))
+                    before = compared[-LEAST_WORDS:]
             yield pd.DataFrame(rows, columns=["doc_id", "start", "end", "words", "hash", "text", "bands"])
 
     docs = docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text")).where("doc_id IS NOT NULL AND text IS NOT NULL")
     kind = docs.schema["doc_id"].dataType.simpleString()
     found = store(docs.mapInPandas(cut, f"doc_id {kind}, start int, end int, words int, hash long, text string, bands array<long>"), "paragraphs")
     counts = found.groupBy("hash").agg(F.count(F.lit(1)).alias("_n"))
-    groups = connected_components(similar_pairs(found.dropDuplicates(["hash"])))
+    groups = connected_components(similar_pairs(found.where("bands IS NOT NULL").dropDuplicates(["hash"])))
     repeated = (counts.join(groups.withColumnRenamed("node", "hash"), "hash", "left")
                 .where("_n > 1 OR component IS NOT NULL").select("hash", F.coalesce("component", "hash").alias("passage_id")))
     in_doc = Window.partitionBy("doc_id").orderBy("start", "passage_id")

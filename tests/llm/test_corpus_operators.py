@@ -210,6 +210,29 @@ def test_repeated_passages(spark, no_docs):
     assert passages.repeated_passages(no_docs).count() == 0
 
 
+def test_passages_of_short_sentences_repeat(spark):
+    rng = random.Random(7)
+    short = "\n".join(sentence(rng, 4) + "." for _ in range(15))
+    unspaced = "".join(chr(rng.randrange(0x4E00, 0x9000)) + "\u3002" * (i % 12 == 11) for i in range(96))
+    rows = [(i, f"{sentence(rng, 30)}.\n{short if i in (1, 4) else unspaced if i in (2, 5) else ''}\n{sentence(rng, 5)}.") for i in range(7)]
+    got = passages.repeated_passages(spark.createDataFrame(rows, "doc_id long, text string")).toPandas()
+    assert set(got.doc_id) == {1, 2, 4, 5} and set(got[got.removed].doc_id) == {4, 5}
+    for doc_id, passage in ((4, short), (5, unspaced)):
+        own = got[got.doc_id == doc_id]
+        assert (own.end - own.start).sum() > 0.8 * len(passage)
+
+
+def test_all_paragraphs_of_a_bucket_are_compared(spark, monkeypatch):
+    monkeypatch.setattr(passages, "BLOCK_ROWS", 10)
+    rng = random.Random(8)
+    texts = [sentence(rng, 40) for _ in range(30)]
+    texts += [t + " end" for t in texts]
+    hashes = rng.sample(range(1000), 60)
+    units = spark.createDataFrame([(h, t, [1]) for h, t in zip(hashes, texts)], "hash long, text string, bands array<long>")
+    got = {frozenset(r) for r in passages.similar_pairs(units).collect()}
+    assert got == {frozenset((hashes[i], hashes[i + 30])) for i in range(30)}
+
+
 @pytest.mark.parametrize("page, text", [
     ("<p>One<p>Two &amp; <b>three</b>", "One\n\nTwo & three"),
     ("<ul><li>a<li>b<ol><li>c</ol></ul>", "- a\n- b\n  1. c"),
