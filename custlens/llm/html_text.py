@@ -25,8 +25,12 @@ ATTRIBUTE = re.compile(r"([^\s=/]+)(?:\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+)
 SPACE = re.compile(r"[ \t\n\r\f]+")
 # Elements without content, elements whose text is never shown, and those whose content isn't markup.
 VOID = frozenset("area base br col embed hr img input link meta source track wbr".split())
-HIDDEN = frozenset("head script style template noscript iframe object svg math datalist title select textarea".split())
+UNDRAWN = frozenset("annotation annotation-xml defs desc metadata symbol".split())  # parts of formulas and drawings
+HIDDEN = UNDRAWN | frozenset("head script style template noscript iframe object datalist title select".split())
 RAW = frozenset("script style textarea title iframe noscript template".split())
+# What a head can hold; any other tag or text ends it.
+IN_HEAD = frozenset("base basefont bgsound link meta noframes noscript script style template title head html".split())
+SECTIONS = frozenset(("thead", "tbody", "tfoot"))
 BLOCKS = frozenset("address article aside blockquote body caption center dd details dialog div dl dt fieldset figcaption figure "
                    "footer form h1 h2 h3 h4 h5 h6 header hr html legend li main menu nav ol p pre section summary table tr ul".split())
 SPACED = frozenset("p h1 h2 h3 h4 h5 h6 blockquote pre table ul ol dl figure".split())
@@ -37,7 +41,7 @@ IMPLIED = {"li": (frozenset(("li",)), LISTS), "dt": (frozenset(("dt", "dd")), fr
            "td": (frozenset(("td", "th")), TABLE | {"tr"}), "th": (frozenset(("td", "th")), TABLE | {"tr"}),
            "tbody": (frozenset(("tr", "td", "th", "thead", "tbody", "tfoot")), TABLE),
            "tfoot": (frozenset(("tr", "td", "th", "thead", "tbody", "tfoot")), TABLE),
-           "body": (frozenset(("head",)), frozenset(("html",)))}
+           "thead": (frozenset(("tr", "td", "th", "thead", "tbody", "tfoot")), TABLE)}
 NO_TEXT = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.I)
 # Deeper elements are kept as children of the last level, so that rendering can recurse.
 MOST_DEPTH = 200
@@ -54,13 +58,19 @@ def build_tree(page: str) -> Node:
     """The page's elements and texts; never fails, whatever the markup."""
     root = Node("html")
     open_, at, end = [root], 0, len(page)
+
+    def add_text(text: str) -> None:
+        if open_[-1].tag == "head" and text.strip():
+            open_.pop()
+        open_[-1].children.append(html.unescape(text))
+
     while at < end:
         m = TOKEN.search(page, at)
         if m is None:
-            open_[-1].children.append(html.unescape(page[at:]))
+            add_text(page[at:])
             break
         if m.start() > at:
-            open_[-1].children.append(html.unescape(page[at:m.start()]))
+            add_text(page[at:m.start()])
         at = m.end()
         if not m[2]:
             continue
@@ -70,6 +80,8 @@ def build_tree(page: str) -> Node:
             if depth:
                 del open_[depth:]
             continue
+        if open_[-1].tag == "head" and tag not in IN_HEAD:
+            open_.pop()
         if tag in BLOCKS and open_[-1].tag == "p":
             open_.pop()
         if tag in IMPLIED:
@@ -85,8 +97,10 @@ def build_tree(page: str) -> Node:
         open_[-1].children.append(node)
         if tag in RAW:
             close = re.compile(rf"</{tag}\s*>", re.I).search(page, at)
+            if shown:
+                node.children.append(html.unescape(page[at:close.start() if close else end]))
             at = close.end() if close else end
-        elif tag not in VOID and len(open_) < MOST_DEPTH:
+        elif tag not in VOID and len(open_) < MOST_DEPTH and not (tag in UNDRAWN and m[3].endswith("/")):
             open_.append(node)
     return root
 
@@ -122,20 +136,36 @@ def _plain(node: Node) -> str:
     return " ".join(x.strip() for x in inner.lines if x)
 
 
-def _rows(node: Node) -> Iterator[Node]:
+def _rows(node: Node, loose: list[Node | str]) -> Iterator[Node]:
+    """Rows of a table or of what wraps them; cells without a row form one. The rest goes to ``loose``."""
+    row = None
     for child in node.children:
-        if isinstance(child, Node) and child.visible:
+        if isinstance(child, Node) and child.tag in ("td", "th"):
+            if row is None:
+                row = Node("tr")
+            row.children.append(child)
+            continue
+        if row is not None and (isinstance(child, Node) or child.strip()):
+            yield row
+            row = None
+        if isinstance(child, str):
+            loose.append(child)
+        elif child.visible:
             if child.tag == "tr":
                 yield child
-            elif child.tag in ("thead", "tbody", "tfoot"):
-                yield from _rows(child)
+            elif child.tag in SECTIONS or child.tag == "form":
+                yield from _rows(child, loose)
+            else:
+                loose.append(child)
+    if row is not None:
+        yield row
 
 
 def _table(node: Node, out: Layout) -> None:
     """Cells in columns of equal width; text outside cells stands before the rows."""
-    rows = list(_rows(node))
-    loose = Node("div", True, [c for c in node.children if isinstance(c, str) or c.tag not in ("tr", "thead", "tbody", "tfoot")])
-    render(loose, out)
+    loose: list[Node | str] = []
+    rows = list(_rows(node, loose))
+    render(Node("div", True, loose), out)
     out.end_line()
     cells = [[_plain(c) for c in row.children if isinstance(c, Node) and c.visible or isinstance(c, str) and c.strip()]
              if not any(isinstance(c, str) and c.strip() for c in row.children)

@@ -238,6 +238,10 @@ def test_all_paragraphs_of_a_bucket_are_compared(spark, monkeypatch):
     ("<ul><li>a<li>b<ol><li>c</ol></ul>", "- a\n- b\n  1. c"),
     ("<table><tr><td>aa<td>b<tr><th>c</th><th>dd</table>", "aa  b\nc   dd"),
     ("<title>t</title><div style='display: none'>no</div>x<script>'</p>'</script><!-- no -->y", "xy"),
+    ("<html><head><meta charset=x><title>t</title><p>a<p>b", "a\n\nb"), ("<head><link rel=x>\n text", "text"),
+    ("<table><tbody><td>a<td>b<tr><td>c</table>", "a  b\nc"), ("<table><td>a<td>b</table>", "a  b"),
+    ("<table><tbody><form><tr><td>a<td>b</tr></form>loose</tbody></table>", "loose\na  b"),
+    ("<math><mi>x</mi></math> <svg><defs/><desc>no</desc><text>y</text></svg> <textarea>a <b> &amp;</textarea>", "x y a <b> &"),
     ("<pre>x\n  y</pre>", "x\n  y"), (None, ""), ("", ""), ("a < b", "a < b"), ("<div>" * 5000 + "deep", "deep")])
 def test_page_text(page, text):
     assert html_text.page_text(page) == text
