@@ -93,19 +93,24 @@ def _overlap(a: Column, b: Column, c: Column, d: Column) -> Column:
 
 
 def mix_sources(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", source_col: str = "source",
-                weights: Sequence[int] = (1, 2, 3), max_repeats: int = 3, seed: int = 11) -> DataFrame:
+                weights: Sequence[int] = (1, 2, 3), max_repeats: int = 3, seed: int = 11,
+                row_col: str | None = None) -> DataFrame:
     """How many words of each document the mix takes.
 
     Returns ``doc_id, source, size, source_size, target, taken`` and how the words are made
     up: ``passes`` whole copies, then ``cut_size`` words from word ``cut_from`` on, then the
     first ``head_size`` words. A null text has size 0; null sources form one source; repeated
-    rows count each; other columns are ignored; an empty table gives no rows. The
-    same rows give the same mix in any order and partitioning.
+    rows count each; other columns are ignored, but ``row_col``, a key of the rows, is
+    returned as well; an empty table gives no rows. The same rows give the same mix in any
+    order and partitioning.
     """
+    row = [] if row_col is None else [row_col]
+    # rows without id are told apart by their text, or all would lie in one shard
+    own = F.when(F.col(id_col).isNull(), F.xxhash64(F.col(text_col), F.lit(seed))).otherwise(F.xxhash64(F.col(id_col), F.lit(seed)))
     sized = store(docs.select(
         F.col(id_col).alias("doc_id"), F.col(source_col).alias("source"),
         F.col(source_col).isNull().alias("_null"), F.coalesce(source_col, F.lit("")).alias("_src"),
-        word_count(text_col).alias("size"), F.xxhash64(F.col(id_col), F.lit(seed)).alias("_h")), "mix-sizes")
+        word_count(text_col).alias("size"), own.alias("_h"), *row), "mix-sizes")
 
     sources = capped_targets(
         sized.groupBy("_null", "_src").agg(F.sum("size").alias("source_size"), F.count(F.lit(1)).alias("_rows")),
@@ -125,7 +130,7 @@ def mix_sources(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
     quotas = store(apportion(shards, "_words", F.col("_source_blocks"), key, ["_null", "_src"], "_blocks")
                    .select(*key, "_words", "_blocks"), "mix-quotas")
 
-    ring = Window.partitionBy(*key).orderBy("_h", "doc_id", "size").rowsBetween(Window.unboundedPreceding, 0)
+    ring = Window.partitionBy(*key).orderBy("_h", "doc_id", "size", *row).rowsBetween(Window.unboundedPreceding, 0)
     d = (cells.withColumn("_end", F.sum("size").over(ring)).join(quotas, key)
          .withColumn("_start", F.col("_end") - F.col("size"))
          .withColumn("_quota", F.least(F.col("_blocks") * F.col("_block"), F.col("_words") * max_repeats))
@@ -139,7 +144,7 @@ def mix_sources(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
          .withColumn("head_size", _overlap(start, end, lo - F.col("_words"), hi - F.col("_words"))))
     return d.select("doc_id", "source", "size", "source_size", "target",
                     (F.col("passes") * F.col("size") + F.col("cut_size") + F.col("head_size")).alias("taken"),
-                    "passes", "cut_from", "cut_size", "head_size")
+                    "passes", "cut_from", "cut_size", "head_size", *row)
 
 
 def mixed_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", source_col: str = "source",
@@ -147,18 +152,18 @@ def mixed_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     """The mixed corpus: each document as often as the mix takes it, with the input's columns.
 
     A document that the mix takes in part appears with just those words, spacing kept.
-    Ids must be unique; documents without words aren't taken.
+    Each row counts by itself, also with a repeated or missing id; documents without words aren't taken.
     """
-    mix = mix_sources(docs, id_col, text_col, source_col, **options).select(
-        F.col("doc_id").alias(id_col), "size", "passes", "cut_from", "cut_size", "head_size")
+    rows = store(docs.withColumn("_row", F.monotonically_increasing_id()), "mix-rows")
+    mix = mix_sources(rows, id_col, text_col, source_col, row_col="_row", **options)
     one = lambda start, n: F.struct(start.cast("int").alias("start"), n.cast("int").alias("n"))
     copies = F.concat(F.array_repeat(one(F.lit(0), F.col("size")), F.col("passes").cast("int")),
                       F.array(one(F.col("cut_from"), F.col("cut_size")), one(F.lit(0), F.col("head_size"))))
-    mix = mix.select(id_col, F.col("size").alias("_size"), F.explode(copies).alias("_part")).where("_part.n > 0")
+    mix = mix.select("_row", F.col("size").alias("_size"), F.explode(copies).alias("_part")).where("_part.n > 0")
     pieces = F.regexp_extract_all(text_col, F.lit(WORD + r"[\x20\x09-\x0D]*"), F.lit(0))
     part = F.when(F.col("_part.n") == F.col("_size"), F.col(text_col)).otherwise(
         F.array_join(F.slice(pieces, F.col("_part.start") + 1, F.col("_part.n")), ""))
-    out = docs.join(mix, id_col).withColumn(text_col, part)
+    out = rows.join(mix, "_row").withColumn(text_col, part)
     if "n_chars" in docs.columns:
         out = out.withColumn("n_chars", F.length(text_col).cast(docs.schema["n_chars"].dataType))
     return out.select(*docs.columns)

@@ -195,10 +195,16 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
 
 
 def keep_one_of_each(docs: DataFrame, id_col: str = "doc_id", **options) -> DataFrame:
-    """The documents without near-duplicates: of each component, the one with the smallest id stays."""
-    groups = near_duplicates(docs, id_col, **options)
-    kept = groups.where(F.col("doc_id") == F.col("component_id")).select(F.col("doc_id").alias(id_col)).distinct()
-    return docs.join(kept, id_col, "left_semi")
+    """The documents without near-duplicates: of each component, one row with the smallest id stays.
+
+    Repeated rows are near-duplicates like any other. A row without id stays where its component has no id.
+    """
+    # ids can be missing or repeated, so rows get a key of their own
+    rows = store(docs.withColumn("_row", F.monotonically_increasing_id()), "rows")
+    order = F.struct(F.col(id_col).isNull().alias("no_id"), F.col(id_col).alias("id"), F.col("_row").alias("row"))
+    groups = near_duplicates(rows.withColumn("_order", order), "_order", **options)
+    kept = groups.where("doc_id.row = component_id.row").select(F.col("doc_id.row").alias("_row"))
+    return rows.join(kept, "_row", "left_semi").select(*docs.columns)
 
 
 def run_simhash_groups(spark: SparkSession, source_dir: str) -> DataFrame:

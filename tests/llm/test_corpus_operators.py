@@ -66,6 +66,11 @@ def test_mixed_documents_hold_the_words_taken(docs):
     assert words == mixing.mix_sources(unique).select(F.sum("taken")).first()[0]
 
 
+def test_mixed_documents_count_repeated_and_nameless_rows_by_themselves(docs):
+    words = mixing.mixed_documents(docs).select(F.sum(mixing.word_count("text"))).first()[0]
+    assert words == mixing.mix_sources(docs).select(F.sum("taken")).first()[0]
+
+
 def test_fingerprints_of_edits(spark, docs, no_docs, monkeypatch):
     monkeypatch.setattr(multiset_hash, "RUN_ROWS", 5)
     unique = docs.where("doc_id IS NOT NULL").dropDuplicates(["doc_id"])
@@ -132,6 +137,14 @@ def test_simhash_components_match_brute_force(spark, docs, no_docs):
     assert simhash.near_duplicates(no_docs).count() == 0
 
 
+def test_one_row_of_each_component_stays(spark):
+    rng = random.Random(9)
+    a, b, c, d = (sentence(rng, 60) for _ in range(4))
+    rows = [(1, a), (1, a), (1, a), (None, b), (None, c), (None, c), (None, d), (5, d), (4, d)]
+    kept = simhash.keep_one_of_each(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted((r["doc_id"] or 0, r["text"]) for r in kept) == sorted([(1, a), (0, b), (0, c), (4, d)])
+
+
 def test_vantage_point_tree_loses_no_near_pair():
     rng = np.random.default_rng(4)
     prints = rng.integers(0, 2 ** 63, 3000, dtype=np.uint64)
