@@ -15,6 +15,7 @@ counting, task by task; the pieces themselves are never sorted or gathered.
 from __future__ import annotations
 
 import base64
+import json
 import os
 import zlib
 from collections.abc import Iterator
@@ -39,10 +40,12 @@ CAPACITY = 1024
 
 @lru_cache(maxsize=1)
 def load_tokenizer(path: str) -> tiktoken.Encoding:
-    """A byte-pair tokenizer from its file of ranks. Special tokens' strings are ordinary text."""
+    """A byte-pair tokenizer from its file of ranks and the special tokens in the JSON file beside it."""
+    with open(os.path.splitext(path)[0] + ".json", encoding="utf-8") as file:
+        special = {token["content"]: token["id"] for token in json.load(file)["added_tokens"]}
     with open(path, "rb") as lines:
         ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
-    return tiktoken.Encoding(os.path.basename(path), pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={})
+    return tiktoken.Encoding(os.path.basename(path), pat_str=SPLIT, mergeable_ranks=ranks, special_tokens=special)
 
 
 def piece_table(docs: DataFrame, tokenizer_path: str, capacity: int, end_id: int) -> DataFrame:
@@ -54,7 +57,7 @@ def piece_table(docs: DataFrame, tokenizer_path: str, capacity: int, end_id: int
         for batch in batches:
             rows = []
             for doc_id, text in zip(batch["doc_id"], batch["text"]):
-                ids = np.array(tokenizer.encode_ordinary(text) + [end_id], dtype="<u4")
+                ids = np.array(tokenizer.encode(text, allowed_special="all") + [end_id], dtype="<u4")
                 n = len(ids)
                 start, piece = 0, 0
                 while start < n:

@@ -115,6 +115,20 @@ def test_packing_is_a_gapless_round_trip(docs, no_docs, tokenizer_file):
     assert packing.pack_documents(no_docs, tokenizer_file).count() == 0
 
 
+def test_special_tokens_in_a_text_have_their_own_ids(tokenizer_file):
+    from tokenizers import Tokenizer
+
+    reference = Tokenizer.from_file(tokenizer_file.replace(".tiktoken", ".json"))
+    for text in ("one <|endoftext|> two", "<|endoftext|><|endoftext|>\n x  <|endoftext", "a  <|endoftext|>  b"):
+        ids = packing.load_tokenizer(tokenizer_file).encode(text, allowed_special="all")
+        assert ids == reference.encode(text, add_special_tokens=False).ids
+
+
+def test_packed_ids_of_special_tokens(spark, tokenizer_file):
+    frame = spark.createDataFrame([(1, "<|endoftext|>")], "doc_id long, text string")
+    assert [r["length"] for r in packing.pack_documents(frame, tokenizer_file).collect()] == [2]
+
+
 def test_plan_fills_exact_complements():
     plan = packing.plan_sequences({60: 3, 40: 1, 25: 2, 15: 2, 100: 5}, 100)
     assert sum(times for _, times in plan) == 8
