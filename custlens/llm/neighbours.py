@@ -83,10 +83,10 @@ def own_leaves(nodes: list, vectors: np.ndarray) -> np.ndarray:
     return leaf
 
 
-def best_bins(nodes: list, query: np.ndarray, visits: int) -> list[int]:
-    """The first ``visits`` leaves of a best-bin-first walk."""
-    queue, found = [(0.0, 0 if nodes else -1)], []
-    while queue and len(found) < visits:
+def best_bins(nodes: list, query: np.ndarray, visits: int, counts: dict[int, int], least: int) -> list[int]:
+    """The first ``visits`` leaves of a best-bin-first walk, and more until they hold ``least`` vectors."""
+    queue, found, held = [(0.0, 0 if nodes else -1)], [], 0
+    while queue and (len(found) < visits or held < least):
         _, at = heapq.heappop(queue)
         while at >= 0:
             centres, children = nodes[at]
@@ -97,6 +97,7 @@ def best_bins(nodes: list, query: np.ndarray, visits: int) -> list[int]:
                     heapq.heappush(queue, (float(d[k]), child))
             at = children[best]
         found.append(-at - 1)
+        held += counts.get(-at - 1, 0)
     return found
 
 
@@ -139,10 +140,11 @@ def brute_force(vectors: DataFrame, queries: pd.DataFrame, k: int) -> DataFrame:
 
 
 def search(blocks: DataFrame, sizes: DataFrame, queries: DataFrame, tree, visits: int, k: int) -> DataFrame:
-    """The ``k`` nearest vectors found in the ``visits`` best leaves of each query."""
+    """The ``k`` nearest vectors found in the ``visits`` best leaves of each query. ``tree``: nodes and leaf sizes."""
     def walk(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        nodes, counts = tree.value
         for batch in batches:
-            leaves = [best_bins(tree.value, np.asarray(v, dtype=np.float64), visits) for v in batch["vector"]]
+            leaves = [best_bins(nodes, np.asarray(v, dtype=np.float64), visits, counts, k + 1) for v in batch["vector"]]
             yield batch.assign(leaf=leaves).explode("leaf").astype({"leaf": "int64"})[["vec_id", "vector", "leaf"]]
 
     def meet(key: tuple, asked: pd.DataFrame, there: pd.DataFrame) -> pd.DataFrame:
@@ -189,8 +191,11 @@ def nearest_neighbours(vectors: DataFrame, queries: DataFrame, k: int = 10, id_c
         for batch in batches:
             yield pd.Series(own_leaves(tree.value, np.stack(batch)) if len(batch) else [], dtype="int64")
 
-    filed = store(rows.withColumn("leaf", leaf(v)), "leaves")
-    sizes = store(filed.groupBy("leaf").agg(F.ceil(F.count(F.lit(1)) / BLOCK_ROWS).cast("int").alias("n_blocks")), "leaf-sizes")
+    filed = store(rows.distinct().withColumn("leaf", leaf(v)), "leaves")
+    sizes = store(filed.groupBy("leaf").agg(F.ceil(F.count(F.lit(1)) / BLOCK_ROWS).cast("int").alias("n_blocks"), F.count(F.lit(1)).alias("n")), "leaf-sizes")
+    # the number of leaves is bounded by the sample
+    counts = {r["leaf"]: r["n"] for r in sizes.collect()}
+    walks = spark.sparkContext.broadcast((tree.value, counts))
     blocks = filed.join(sizes, "leaf").withColumn("block", F.pmod(F.xxhash64("vec_id"), F.col("n_blocks")).cast("int")).select(
         "leaf", "block", "vec_id", "vector")
 
@@ -199,15 +204,15 @@ def nearest_neighbours(vectors: DataFrame, queries: DataFrame, k: int = 10, id_c
         return spark.createDataFrame([], "query_id long, rank int, vec_id long, score double")
     # equally near vectors are equally good, so the distances are compared
     true = brute_force(filed, trial, k).groupBy("query_id").agg(F.max("score").alias("_far"), F.count(F.lit(1)).alias("_n")).toPandas()
-    n_leaves, visits = sizes.count(), 8
+    n_leaves, visits = len(counts), 8
     trial_rows = spark.createDataFrame([(int(i), [float(x) for x in w]) for i, w in zip(trial["vec_id"], trial["vector"])],
                                        "vec_id long, vector array<double>")
     while visits < n_leaves:
-        got = search(blocks, sizes, trial_rows, tree, visits, k).toPandas().merge(true, on="query_id")
+        got = search(blocks, sizes, trial_rows, walks, visits, k).toPandas().merge(true, on="query_id")
         if (got["score"] <= got["_far"]).sum() >= recall * true["_n"].sum():
             break
         visits *= 2
-    return search(blocks, sizes, asked, tree, visits, k)
+    return search(blocks, sizes, asked, walks, visits, k)
 
 
 def run_nearest_vectors(spark: SparkSession, source_dir: str) -> DataFrame:

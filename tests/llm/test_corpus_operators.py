@@ -291,6 +291,18 @@ def test_nearest_vectors(spark):
     assert neighbours.nearest_neighbours(frame.where("vec_id > 690"), frame).count() == 0
 
 
+def test_repeated_vectors_leave_room_for_others(spark):
+    rows = [(i, [1.0, float(i)]) for i in range(30) for _ in range(8)]
+    frame = spark.createDataFrame(rows, "vec_id long, embedding array<double>")
+    got = neighbours.nearest_neighbours(frame, frame.where("vec_id = 0"), k=5).orderBy("rank").collect()
+    assert [r["vec_id"] for r in got] == [1, 2, 3, 4, 5]
+
+
+def test_walk_goes_on_until_leaves_hold_enough():
+    nodes = [(np.arange(6.0)[:, None], [-1, -2, -3, -4, -5, -6])]
+    assert neighbours.best_bins(nodes, np.zeros(1), 1, dict.fromkeys(range(6), 2), 5) == [0, 1, 2]
+
+
 def test_archive_round_trip(spark, tmp_path):
     rows = [(4, "http://a/4", "<p>é</p>"), (2, "http://a/2", "<p>é</p>"), (3, None, None), (9, "u", ""), (None, "u", "z"), (5, "u v", "WARC/1.1\r\n\r\n" * 9)]
     frame = spark.createDataFrame(rows, "page_id long, url string, html string")
