@@ -31,10 +31,12 @@ from custlens.sources.tables import read_table
 
 SHINGLE = 5
 SIMILARITY = 0.8
-# At similarity 0.8, 6 bands of 2 miss 1 pair in 450.
-BANDS, ROWS = 6, 2
+# At similarity 0.8, 7 bands of 3 miss 1 pair in 150; at 0.3, they pair 1 in 6.
+BANDS, ROWS = 7, 3
 # Shorter paragraphs are filled up to this length with the words before them, and must be equal to repeat.
 LEAST_WORDS = 8
+# Paragraphs whose text a task remembers to have kept.
+REMEMBERED = 1_000_000
 # Paragraphs of one band's bucket that are compared with each other in one go; larger buckets are
 # cut into blocks, and every two blocks meet.
 BLOCK_ROWS = 2000
@@ -53,17 +55,26 @@ def paragraphs(text: str) -> Iterator[tuple[int, int]]:
     return (m.span() for m in SENTENCE.finditer(text))
 
 
-def signatures(words: list[str], rng_a: np.ndarray, rng_b: np.ndarray) -> np.ndarray:
-    """Band keys of one paragraph."""
-    h = np.array([zlib.crc32(w.encode()) for w in words], dtype=np.uint64)
-    n = len(h) - SHINGLE + 1
-    mixed = np.zeros(n, dtype=np.uint64)
+def band_keys(texts: list[str], seed: int = 1) -> np.ndarray:
+    """Keys of each paragraph's bands, a row per text of at least ``SHINGLE`` words."""
+    words = [WORD.findall(text) for text in texts]
+    sizes = np.fromiter(map(len, words), np.int64, len(words))
+    h = np.fromiter((zlib.crc32(w.encode()) for own in words for w in own), np.uint64, sizes.sum())
+    mixed = np.zeros(len(h), dtype=np.uint64)
     for i in range(SHINGLE):
-        mixed = (mixed ^ h[i:i + n]) * np.uint64(0x9E3779B97F4A7C15)
+        mixed[:len(h) - i] = (mixed[:len(h) - i] ^ h[i:]) * np.uint64(0x9E3779B97F4A7C15)
         mixed ^= mixed >> np.uint64(29)
-    least = (mixed[None, :] * rng_a[:, None] + rng_b[:, None]).min(axis=1).reshape(BANDS, ROWS)
-    key = least[:, 0] * np.uint64(0xC2B2AE3D27D4EB4F) + least[:, 1]
-    return (key ^ np.arange(BANDS, dtype=np.uint64)).view(np.int64)
+    # the last words of a paragraph start no shingle
+    own = np.repeat(np.cumsum(sizes), sizes) - np.arange(len(h)) >= SHINGLE
+    starts = np.cumsum(sizes - SHINGLE + 1) - (sizes - SHINGLE + 1)
+    rng, keys = np.random.default_rng(seed), np.zeros((len(texts), BANDS), dtype=np.uint64)
+    mixed = mixed[own]
+    for band in range(BANDS):
+        for _ in range(ROWS):
+            a, b = rng.integers(1, 2 ** 63, 2, dtype=np.uint64) | np.uint64(1)
+            keys[:, band] = (keys[:, band] ^ np.minimum.reduceat(mixed * a + b, starts)) * np.uint64(0xC2B2AE3D27D4EB4F)
+        keys[:, band] ^= np.uint64(band)
+    return keys.view(np.int64)
 
 
 def shingles(text: str) -> set[tuple[str, ...]]:
@@ -92,16 +103,35 @@ def bucket_links(bucket: Iterable[tuple[int, str]]) -> Iterator[tuple[int, int]]
         groups = [joined, *apart]
 
 
+def shared_bands(units: DataFrame) -> DataFrame:
+    """Bands that different paragraphs share: ``key, hash, _n``, with the number of paragraphs in the band's bucket.
+
+    All keys move once; those of a single paragraph, which is nearly all, go no further.
+    """
+
+    def bands(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            if len(batch):
+                yield pd.DataFrame({"key": band_keys(list(batch["text"])).ravel(), "hash": np.repeat(batch["hash"].to_numpy(), BANDS)})
+
+    bucket = Window.partitionBy("key")
+    several = F.min("hash").over(bucket) < F.max("hash").over(bucket)
+    return (units.select("hash", "text").mapInPandas(bands, "key long, hash long").withColumn("_several", several).where("_several")
+            .select("key", "hash").distinct().withColumn("_n", F.count(F.lit(1)).over(bucket)))
+
+
 def similar_pairs(units: DataFrame) -> DataFrame:
-    """Links ``a, b`` between the hashes of different paragraphs that connect all similar ones that share a band."""
-    keys = units.select("hash", F.explode("bands").alias("key"))
-    # most buckets hold one paragraph; only shared ones are compared
-    shared = keys.groupBy("key").agg(F.count(F.lit(1)).alias("_n")).where("_n > 1")
+    """Links ``a, b`` between the hashes of different paragraphs that connect all similar ones that share a band.
+
+    ``units`` holds ``hash, text``; rows may repeat.
+    """
+    shared = store(shared_bands(units), "bands")
+    texts = units.join(shared.select("hash").distinct(), "hash", "left_semi").select("hash", "text").dropDuplicates(["hash"])
     own, blocks = F.pmod(F.xxhash64("hash"), F.col("_blocks")), F.sequence(F.lit(0), F.col("_blocks") - 1)
     meetings = F.when(F.col("_blocks") == 1, F.array(F.lit(0))).otherwise(F.transform(
         F.filter(blocks, lambda b: b != F.col("_own")),
         lambda b: F.least(b, "_own") * F.col("_blocks") + F.greatest(b, "_own")))
-    dealt = (keys.join(shared, "key").withColumn("_blocks", F.ceil(F.col("_n") / BLOCK_ROWS)).withColumn("_own", own)
+    dealt = (shared.withColumn("_blocks", F.ceil(F.col("_n") / BLOCK_ROWS)).withColumn("_own", own)
              .select("hash", "key", F.explode(meetings).alias("meeting")))
 
     def compare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -114,7 +144,7 @@ def similar_pairs(units: DataFrame) -> DataFrame:
                 links = []
         yield pd.DataFrame(links, columns=["a", "b"]).astype("int64")
 
-    return (dealt.join(units.select("hash", "text"), "hash").repartition("key", "meeting").sortWithinPartitions("key", "meeting")
+    return (dealt.join(texts, "hash").repartition("key", "meeting").sortWithinPartitions("key", "meeting")
             .select("key", "meeting", "hash", "text").mapInPandas(compare, "a long, b long"))
 
 
@@ -123,16 +153,15 @@ def repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
 
     Returns ``doc_id, start, end, passage_id, first_doc_id, removed``: positions in characters,
     the component, the document whose occurrence stays, and whether this occurrence goes. Null
-    texts and those under ``PASSAGE_WORDS`` words have no passages; rows with null ids are left out; repeated rows count as
-    occurrences of their own; other columns are ignored.
+    texts and those under ``PASSAGE_WORDS`` words have no passages; rows with null or repeated ids count as
+    documents of their own, those without an id after all others; other columns are ignored.
     """
-    rng = np.random.default_rng(1)
-    a, b = rng.integers(1, 2 ** 63, (2, BANDS * ROWS), dtype=np.uint64) | np.uint64(1)
 
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        seen = set()
         for batch in batches:
             rows = []
-            for doc_id, text in zip(batch["doc_id"], batch["text"]):
+            for at, text in enumerate(batch["text"]):
                 before = []
                 for start, end in paragraphs(text):
                     part = text[start:end].strip()
@@ -142,28 +171,39 @@ def repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
                     short = len(words) < LEAST_WORDS
                     compared = (before + words)[-LEAST_WORDS:] if short else words
                     key = xxhash.xxh64_intdigest(" ".join(compared).encode()) - (1 << 63)
-                    rows.append((doc_id, start, end, len(words), key, *((None, None) if short else (part, signatures(words, a, b)))))
+                    # a task keeps the text of equal paragraphs once, as far as it remembers them
+                    rows.append((at, start, end, len(words), key, None if short or key in seen else part))
+                    seen.add(key)
                     before = compared[-LEAST_WORDS:]
-            yield pd.DataFrame(rows, columns=["doc_id", "start", "end", "words", "hash", "text", "bands"])
-
-    docs = docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text")).where("doc_id IS NOT NULL AND text IS NOT NULL")
-    kind = docs.schema["doc_id"].dataType.simpleString()
-    found = store(docs.mapInPandas(cut, f"doc_id {kind}, start int, end int, words int, hash long, text string, bands array<long>"), "paragraphs")
+                if len(seen) > REMEMBERED:
+                    seen.clear()
+            found = pd.DataFrame(rows, columns=["at", "start", "end", "words", "hash", "text"])
+            at = found.pop("at").to_numpy(dtype=np.int64)
+            yield pd.concat([found, batch[["doc_id", "no_id", "row"]].iloc[at].reset_index(drop=True)], axis=1)
+
+    kind = docs.schema[id_col].dataType.simpleString()
+    # ids can be missing or repeated, so rows get a key of their own
+    docs = docs.where(F.col(text_col).isNotNull()).select(
+        F.coalesce(F.col(id_col), F.lit("0").cast(kind)).alias("doc_id"), F.col(id_col).isNull().alias("no_id"),
+        F.monotonically_increasing_id().alias("row"), F.col(text_col).alias("text"))
+    found = store(docs.mapInPandas(
+        cut, f"start int, end int, words int, hash long, text string, doc_id {kind}, no_id boolean, row long"), "paragraphs")
+    groups = connected_components(similar_pairs(found.where("text IS NOT NULL")))
     counts = found.groupBy("hash").agg(F.count(F.lit(1)).alias("_n"))
-    groups = connected_components(similar_pairs(found.where("bands IS NOT NULL").dropDuplicates(["hash"])))
     repeated = (counts.join(groups.withColumnRenamed("node", "hash"), "hash", "left")
                 .where("_n > 1 OR component IS NOT NULL").select("hash", F.coalesce("component", "hash").alias("passage_id")))
-    in_doc = Window.partitionBy("doc_id").orderBy("start", "passage_id")
+    in_doc = Window.partitionBy("row").orderBy("start", "passage_id")
     new_run = (F.col("start") > F.lag("end").over(in_doc) + GAP).cast("int")
-    places = (found.select("doc_id", "start", "end", "words", "hash").join(repeated, "hash").drop("hash")
+    places = (found.drop("text").join(repeated, "hash").drop("hash")
               .withColumn("_new", F.coalesce(new_run, F.lit(0))).withColumn("_run", F.sum("_new").over(in_doc))
-              .withColumn("_words", F.sum("words").over(Window.partitionBy("doc_id", "_run"))).where(F.col("_words") >= PASSAGE_WORDS))
-    places = store(places.select("doc_id", "start", "end", "passage_id"), "passages")
-    first = (places.groupBy("passage_id").agg(F.min(F.struct("doc_id", "start")).alias("_first"), F.count(F.lit(1)).alias("_n"))
-             .where("_n > 1"))
+              .withColumn("_words", F.sum("words").over(Window.partitionBy("row", "_run"))).where(F.col("_words") >= PASSAGE_WORDS))
+    places = store(places.select("no_id", "doc_id", "row", "start", "end", "passage_id"), "passages")
+    order = F.struct("no_id", "doc_id", "row", "start")
+    first = places.groupBy("passage_id").agg(F.min(order).alias("_first"), F.count(F.lit(1)).alias("_n")).where("_n > 1")
+    named = lambda no_id, doc_id: F.when(~F.col(no_id), F.col(doc_id))
     return places.join(first, "passage_id").select(
-        "doc_id", "start", "end", "passage_id", F.col("_first.doc_id").alias("first_doc_id"),
-        (F.struct("doc_id", "start") != F.col("_first")).alias("removed"))
+        named("no_id", "doc_id").alias("doc_id"), "start", "end", "passage_id",
+        named("_first.no_id", "_first.doc_id").alias("first_doc_id"), (order != F.col("_first")).alias("removed"))
 
 
 def run_repeated_passages(spark: SparkSession, source_dir: str) -> DataFrame:
