@@ -3,18 +3,18 @@
 A window function ordered over a whole table (or over one huge group) runs in a
 single task. ``rank_rows`` gives the same answer without that bottleneck:
 
-1. Count the rows. Small inputs are ranked with a plain window per group.
-2. Otherwise sample the full sort key (group keys, order keys, tie-break id), sort the
-   bounded sample and keep evenly spaced bounds. Because the key is a total order, a
-   group that holds a third of all rows, or a value shared by half the rows, is still
-   cut into many buckets.
-3. Each row gets the bucket of its key. Counts and sums per (group, bucket) form a
-   small table; their running totals give every bucket's offset.
-4. A window partitioned by (group, bucket) ranks rows within a bucket; adding the
-   offset gives the exact global rank.
-
-The bounds only affect balance, never the result. End the order with a unique id so
-ties have a fixed order; the input must be deterministic, because it is read twice.
+1. The input is stored, so it is computed once, and counted. Small inputs are ranked with
+   a plain window per group.
+2. Otherwise Spark repartitions the rows by range of the full sort key (group keys, order
+   keys, tie-break id), and each row keeps its partition's number. Because the key is a
+   total order, a group that holds a third of all rows, or a value shared by half the
+   rows, is still cut into many partitions.
+3. Counts and sums per group and partition form a small table; their running totals give
+   every partition's offset.
+4. A window per group and partition ranks the rows there; adding the offset gives the
+   exact global rank.
+
+End the order with a unique id so ties have a fixed order.
 """
 
 from __future__ import annotations
@@ -24,20 +24,17 @@ from collections.abc import Sequence
 from functools import reduce
 from operator import and_
 
-from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
+
+from custlens.session import store
 
 # Rows one window task may sort comfortably; above this the input is split by range.
 ROWS_PER_BUCKET = 2_000_000
-# Sampled keys per bucket when choosing bounds.
-SAMPLES_PER_BUCKET = 64
-# Offset tables up to this many rows are broadcast; larger ones are shuffle-joined.
-BROADCAST_ROWS = 1_000_000
 
 OrderSpec = Sequence[tuple[str, str]]
 
+
 def _sort_columns(order: OrderSpec) -> list[Column]:
     out = []
     for name, direction in order:
@@ -45,42 +42,9 @@ def _sort_columns(order: OrderSpec) -> list[Column]:
     return out
 
 
-def _key_struct(group: Sequence[str], order: OrderSpec) -> Column:
-    """The full sort key (group columns, then order columns) as one struct."""
-    fields = [F.col(g).alias(f"g{i}") for i, g in enumerate(group)]
-    fields += [F.col(name).alias(f"k{i}") for i, (name, _) in enumerate(order)]
-    return F.struct(*fields)
-
-
-def _precedes(b: Column, key: Column, names: list[str], directions: list[str]) -> Column:
-    """True when bound ``b`` sorts strictly before ``key`` in the lexicographic order.
-
-    Nulls count as the smallest value, as in Spark's sort: first ascending, last descending.
-    """
-    less = lambda x, y: F.coalesce(x < y, x.isNull() & y.isNotNull())
-    expr = None
-    equal_so_far = None
-    for name, direction in zip(names, directions):
-        before = less(key[name], b[name]) if direction == "desc" else less(b[name], key[name])
-        term = before if equal_so_far is None else (equal_so_far & before)
-        expr = term if expr is None else (expr | term)
-        same = b[name].eqNullSafe(key[name])
-        equal_so_far = same if equal_so_far is None else (equal_so_far & same)
-    return expr
-
-
-def _bounds_literal(bounds: list, key_type: T.StructType) -> Column:
-    structs = []
-    for b in bounds:
-        structs.append(F.struct(*[F.lit(v).cast(f.dataType).alias(f.name)
-                                  for v, f in zip(b, key_type.fields)]))
-    return F.array(*structs)
-
-
 def rank_rows(df: DataFrame, order: OrderSpec, group: Sequence[str] = (),
               rank_col: str = "_rank", size_col: str | None = "_n",
-              running: Sequence[str] = (), rows_per_bucket: int | None = None,
-              seed: int = 17) -> DataFrame:
+              running: Sequence[str] = (), rows_per_bucket: int | None = None) -> DataFrame:
     """Add the 1-based row number of each row within its group under ``order``.
 
     ``order`` is a list of (column, 'asc' | 'desc') and must end with a unique key.
@@ -89,14 +53,8 @@ def rank_rows(df: DataFrame, order: OrderSpec, group: Sequence[str] = (),
     """
     group = list(group)
     sort_cols = _sort_columns(order)
-    # the input is read more than once (size, bounds, ranks): keep it so upstream
-    # aggregations run once; lost blocks are recomputed from the lineage
-    df = df.persist(StorageLevel.MEMORY_AND_DISK)
-    stats = df.agg(F.count(F.lit(1)).alias("n"),
-                   (F.approx_count_distinct(F.struct(*[F.col(g) for g in group]))
-                    if group else F.lit(1)).alias("g")).collect()[0]
-    n_rows, n_groups = int(stats["n"]), int(stats["g"] or 1)
-    n_buckets = max(1, math.ceil(n_rows / (rows_per_bucket or ROWS_PER_BUCKET)))
+    df = store(df, "unranked")
+    n_buckets = max(1, math.ceil(df.count() / (rows_per_bucket or ROWS_PER_BUCKET)))
 
     if n_buckets == 1:
         w = Window.partitionBy(*group) if group else Window.partitionBy(F.lit(0))
@@ -109,24 +67,7 @@ def rank_rows(df: DataFrame, order: OrderSpec, group: Sequence[str] = (),
                 w_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
         return out
 
-    keyed = df.withColumn("_key", _key_struct(group, order))
-    key_type = keyed.schema["_key"].dataType
-    names = [f.name for f in key_type.fields]
-    directions = ["asc"] * len(group) + [d for _, d in order]
-    fraction = min(1.0, SAMPLES_PER_BUCKET * n_buckets / max(n_rows, 1))
-    sample_sort = [F.col(f"_key.{n}").desc() if d == "desc" else F.col(f"_key.{n}").asc()
-                   for n, d in zip(names, directions)]
-    sample = (keyed.select("_key").sample(withReplacement=False, fraction=fraction, seed=seed)
-              .orderBy(*sample_sort).collect())
-    keys = [tuple(r["_key"]) for r in sample]
-    step = len(keys) / n_buckets
-    picks = sorted({int(i * step) for i in range(1, n_buckets) if int(i * step) < len(keys)})
-    bounds_col = _bounds_literal([keys[i] for i in picks], key_type)
-    bucketed = keyed.withColumn(
-        "_bucket",
-        F.aggregate(bounds_col, F.lit(0), lambda acc, b: acc + F.when(
-            _precedes(b, F.col("_key"), names, directions), 1).otherwise(0))).drop("_key")
-
+    bucketed = store(df.repartitionByRange(n_buckets, *group, *sort_cols).withColumn("_bucket", F.spark_partition_id()), "ranges")
     per_bucket = bucketed.groupBy(*group, "_bucket").agg(
         F.count(F.lit(1)).alias("_bn"), *[F.sum(c).alias(f"_bs_{c}") for c in running])
     wg = Window.partitionBy(*group) if group else Window.partitionBy(F.lit(0))
@@ -136,8 +77,6 @@ def rank_rows(df: DataFrame, order: OrderSpec, group: Sequence[str] = (),
         F.coalesce(F.sum("_bn").over(wb), F.lit(0)).alias("_off"),
         *([F.sum("_bn").over(wg).alias("_gn")] if size_col else []),
         *[F.coalesce(F.sum(f"_bs_{c}").over(wb), F.lit(0)).alias(f"_boff_{c}") for c in running])
-    if n_groups + n_buckets <= BROADCAST_ROWS:
-        offsets = F.broadcast(offsets)
     # null groups are groups like any other
     offsets = offsets.withColumnsRenamed({c: f"_of_{c}" for c in [*group, "_bucket"]})
     same = [F.col(c).eqNullSafe(F.col(f"_of_{c}")) for c in [*group, "_bucket"]]

@@ -519,48 +519,3 @@ def permutation_importance(train: DataFrame, test: DataFrame, features: Sequence
 def run_permutation_importance(spark: SparkSession, source_dir: str) -> DataFrame:
     table = store(model_table(spark, source_dir, [3]), "value-features")
     return permutation_importance(table.filter(F.col("part") == "train"), table.filter(F.col("part") == "test"))
-
-
-# ----------------------------------------------------------------------------- ensemble uncertainty
-
-ENSEMBLE_DRAWS = 100
-
-
-def ensemble_draws(train: DataFrame, test: DataFrame, features: Sequence[str] = FEATURES,
-                   draws: int = ENSEMBLE_DRAWS, seed: int = 5) -> DataFrame:
-    """Long (CustomerID, actual, draw, pred): each draw is a tree of a bagged forest on
-    ln(1 + label), i.e. a model refitted on a seeded bootstrap resample of training rows."""
-    from pyspark.ml.functions import array_to_vector
-
-    def vec(df: DataFrame) -> DataFrame:
-        return df.withColumn("features", array_to_vector(F.array(*[F.col(c) for c in features])))
-
-    forest = RandomForestRegressor(numTrees=draws, maxDepth=FOREST_DEPTH, seed=seed, bootstrap=True,
-                                   subsamplingRate=1.0, featureSubsetStrategy="all", labelCol="_ly",
-                                   predictionCol="_p").fit(vec(train).withColumn("_ly", F.log1p("ActualCLV")))
-    scored_in = vec(test).select("CustomerID", F.col("ActualCLV").alias("actual"), "features")
-    parts = []
-    for d, tree in enumerate(forest.trees):
-        parts.append(tree.setPredictionCol("_p").transform(scored_in).select(
-            "CustomerID", "actual", F.lit(d + 1).alias("draw"),
-            F.greatest(F.lit(0.0), F.expm1("_p")).alias("pred")))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
-
-
-def ensemble_summary(draws: DataFrame) -> DataFrame:
-    """Mean, population sd and interpolated 2.5 / 97.5 percentiles of each customer's draws."""
-    agg = draws.groupBy("CustomerID").agg(F.first("actual").alias("actual"), F.avg("pred").alias("pred_mean"),
-                                          F.stddev_pop("pred").alias("pred_std"),
-                                          F.count(F.lit(1)).cast("int").alias("n_draws"))
-    q = percentiles(draws, "pred", [0.025, 0.975], ["CustomerID"], id_col="draw")
-    return agg.join(q, "CustomerID").select("CustomerID", "actual", "pred_mean", "pred_std",
-                                            F.col("p0").alias("p2_5"), F.col("p1").alias("p97_5"), "n_draws")
-
-
-def run_ensemble_uncertainty(spark: SparkSession, source_dir: str) -> DataFrame:
-    table = store(model_table(spark, source_dir, [3]), "value-features")
-    draws = ensemble_draws(table.filter(F.col("part") == "train"), table.filter(F.col("part") == "test"))
-    return ensemble_summary(draws)

@@ -19,6 +19,10 @@ DEFAULT_CONF = {
 }
 
 
+# Folders written by ``store`` in this process.
+_stored: list[str] = []
+
+
 def build_session(app_name: str = "custlens", master: str | None = None,
                   conf: dict[str, str] | None = None) -> SparkSession:
     """Create (or reuse) a session with the library defaults applied."""
@@ -48,10 +52,19 @@ def store(df: DataFrame, purpose: str) -> DataFrame:
     """Write ``df`` to shared storage once and return the stored rows.
 
     Cuts the lineage: later steps read the files, and lost executors cost no recomputation.
+    ``remove_stored`` deletes the files once no result needs them.
     """
     path = shared_dir(df.sparkSession, purpose)
     df.write.parquet(path)
+    _stored.append(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
-__all__ = ["DEFAULT_CONF", "build_session", "shared_dir", "store"]
+def remove_stored(spark: SparkSession) -> None:
+    """Delete the tables that ``store`` wrote in this process. Results that still read them must be saved first."""
+    while _stored:
+        path = spark._jvm.org.apache.hadoop.fs.Path(_stored.pop())
+        path.getFileSystem(spark._jsc.hadoopConfiguration()).delete(path, True)
+
+
+__all__ = ["DEFAULT_CONF", "build_session", "remove_stored", "shared_dir", "store"]
