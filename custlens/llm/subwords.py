@@ -22,8 +22,8 @@ from functools import lru_cache
 from typing import NamedTuple
 
 import numpy as np
-import pandas as pd
-from pyspark.sql import Column, DataFrame, SparkSession
+import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
@@ -36,6 +36,8 @@ SHORT = 64
 REMEMBERED = 400_000
 # Words merged in one go; their arrays fit a processor's cache.
 TOGETHER = 16_000
+# Texts encoded in one go.
+TEXTS = 200
 # Rank of a pair that is no piece.
 NONE = np.iinfo(np.int32).max
 
@@ -179,38 +181,26 @@ def decode_ids(vocabulary: Vocabulary, ids: np.ndarray) -> str:
     return b"".join(vocabulary.pieces[ids]).decode("utf-8", "replace").removeprefix(" ")
 
 
-def encode_texts(text: Column, model_path: str) -> Column:
-    """Ids of each whole text, without begin or end ids; null and empty texts have none."""
-
-    @F.pandas_udf("array<int>")
-    def encoded(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        encode = text_encoder(model_path)
-        for batch in batches:
-            # a few texts at a time keep memory bounded
-            yield pd.Series([ids for at in range(0, len(batch), 500)
-                             for ids in encode([t or "" for t in batch[at:at + 500]])], dtype="object")
-
-    return encoded(text)
-
-
-def decode_texts(ids: Column, model_path: str) -> Column:
-    """The text of each array of ids; null counts as empty."""
-
-    @F.pandas_udf("string")
-    def decoded(batch: pd.Series) -> pd.Series:
-        vocabulary = load_vocabulary(model_path)
-        return pd.Series(["" if i is None else decode_ids(vocabulary, np.asarray(i, dtype=np.int64)) for i in batch], dtype="object")
-
-    return decoded(ids)
-
-
 def encode_documents(docs: DataFrame, model_path: str, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """Each document's ids and the text they decode to: ``doc_id, ids, decoded``.
+    """Each document's ids, without begin or end ids, and the text they decode to: ``doc_id, ids, decoded``.
 
-    A null text counts as empty; null ids and repeated rows stay; other columns are ignored.
+    A null text counts as empty and has no ids; null ids and repeated rows stay; other columns are ignored.
     """
-    ids = docs.select(F.col(id_col).alias("doc_id"), encode_texts(F.col(text_col), model_path).alias("ids"))
-    return ids.select("doc_id", "ids", decode_texts(F.col("ids"), model_path).alias("decoded"))
+
+    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        vocabulary, encoder = load_vocabulary(model_path), text_encoder(model_path)
+        for batch in batches:
+            for at in range(0, len(batch), TEXTS):
+                part = batch.slice(at, TEXTS)
+                ids = encoder(part.column("text").to_pylist())
+                ends = np.cumsum([0, *map(len, ids)]).astype(np.int32)
+                yield pa.RecordBatch.from_arrays(
+                    [part.column("doc_id"), pa.ListArray.from_arrays(ends, np.concatenate(ids)),
+                     pa.array([decode_ids(vocabulary, i) for i in ids], pa.string())], names=["doc_id", "ids", "decoded"])
+
+    docs = docs.select(F.col(id_col).alias("doc_id"), F.coalesce(text_col, F.lit("")).alias("text"))
+    kind = docs.schema["doc_id"].dataType.simpleString()
+    return docs.mapInArrow(encode, f"doc_id {kind}, ids array<int>, decoded string")
 
 
 def run_subword_encoding(spark: SparkSession, source_dir: str) -> DataFrame:
