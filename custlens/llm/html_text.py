@@ -20,8 +20,9 @@ from pyspark.sql import functions as F
 
 from custlens.sources.tables import read_table
 
-TOKEN = re.compile(r"<!--(?:.*?-->|.*\Z)|<[!?][^>]*>|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>", re.S)
-ATTRIBUTE = re.compile(r"([^\s=/]+)(?:\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+)))?")
+# A quote that is never closed is a character like any other.
+TOKEN = re.compile(r"<!--(?:.*?-->|.*\Z)|<[!?][^>]*>|<(/?)([a-zA-Z][^\s/>]*+)((?:[^>\"']++|\"[^\"]*+\"|'[^']*+'|[\"'])*+)>", re.S)
+ATTRIBUTE = re.compile(r"([^\s=/]++)(?:\s*+=\s*+(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+)))?")
 SPACE = re.compile(r"[ \t\n\r\f]+")
 # Elements without content, elements whose text is never shown, and those whose content isn't markup.
 VOID = frozenset("area base br col embed hr img input link meta source track wbr".split())
@@ -43,6 +44,8 @@ IMPLIED = {"li": (frozenset(("li",)), LISTS), "dt": (frozenset(("dt", "dd")), fr
            "tfoot": (frozenset(("tr", "td", "th", "thead", "tbody", "tfoot")), TABLE),
            "thead": (frozenset(("tr", "td", "th", "thead", "tbody", "tfoot")), TABLE)}
 NO_TEXT = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.I)
+# Table cells up to this length line up in columns.
+ALIGNED = 40
 # Deeper elements are kept as children of the last level, so that rendering can recurse.
 MOST_DEPTH = 200
 
@@ -58,6 +61,7 @@ def build_tree(page: str) -> Node:
     """The page's elements and texts; never fails, whatever the markup."""
     root = Node("html")
     open_, at, end = [root], 0, len(page)
+    last = page.rfind(">")
 
     def add_text(text: str) -> None:
         if open_[-1].tag == "head" and text.strip():
@@ -65,6 +69,9 @@ def build_tree(page: str) -> Node:
         open_[-1].children.append(html.unescape(text))
 
     while at < end:
+        if at > last:  # no tag ends here any more, but a comment may begin
+            add_text(page[at:].partition("<!--")[0])
+            break
         m = TOKEN.search(page, at)
         if m is None:
             add_text(page[at:])
@@ -92,7 +99,7 @@ def build_tree(page: str) -> Node:
                 if open_[i].tag in ended:
                     del open_[i:]
         given = {k.lower(): a or b or c for k, a, b, c in ATTRIBUTE.findall(m[3])} if m[3].strip(" /") else {}
-        shown = tag not in HIDDEN and "hidden" not in given and not NO_TEXT.search(given.get("style", "")) and given.get("aria-hidden") != "true"
+        shown = tag not in HIDDEN and "hidden" not in given and not NO_TEXT.search(given.get("style", ""))
         node = Node(tag, shown)
         open_[-1].children.append(node)
         if tag in RAW:
@@ -162,7 +169,7 @@ def _rows(node: Node, loose: list[Node | str]) -> Iterator[Node]:
 
 
 def _table(node: Node, out: Layout) -> None:
-    """Cells in columns of equal width; text outside cells stands before the rows."""
+    """Cells in columns of equal width, but for very long ones; text outside cells stands before the rows."""
     loose: list[Node | str] = []
     rows = list(_rows(node, loose))
     render(Node("div", True, loose), out)
@@ -171,7 +178,7 @@ def _table(node: Node, out: Layout) -> None:
              if not any(isinstance(c, str) and c.strip() for c in row.children)
              else [_plain(c if isinstance(c, Node) else Node("td", True, [c])) for c in row.children if not isinstance(c, Node) or c.visible]
              for row in rows]
-    widths = [max((len(r[i]) for r in cells if i < len(r) - 1), default=0) for i in range(max(map(len, cells), default=0))]
+    widths = [max((len(r[i]) for r in cells if i < len(r) - 1 and len(r[i]) <= ALIGNED), default=0) for i in range(max(map(len, cells), default=0))]
     for row in cells:
         if line := "  ".join(c.ljust(w) for c, w in zip(row, widths)).rstrip():
             out.put(line)
@@ -226,7 +233,11 @@ def page_text(page: str | None) -> str:
 
 
 def extract_text(pages: DataFrame, html_col: str = "html", out: str = "text") -> DataFrame:
-    """Add the text of each page as column ``out``; a null or empty page has an empty text."""
+    """Add the text of each page as column ``out``, which replaces a column of that name.
+
+    A null or empty page has an empty text; repeated rows and all other columns stay.
+    """
+
     @F.pandas_udf("string")
     def text(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         for batch in batches:

@@ -27,6 +27,7 @@ import tiktoken
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 from custlens.session import store
 from custlens.sources.tables import read_table
@@ -48,16 +49,29 @@ def load_tokenizer(path: str) -> tiktoken.Encoding:
     return tiktoken.Encoding(os.path.basename(path), pat_str=SPLIT, mergeable_ranks=ranks, special_tokens=special)
 
 
+@lru_cache(maxsize=1)
+def load_patient_tokenizer(path: str) -> Tokenizer:
+    """The same tokenizer from the JSON file: slower, but without a limit on what one split can read."""
+    return Tokenizer.from_file(os.path.splitext(path)[0] + ".json")
+
+
+def token_ids(path: str, text: str) -> list[int]:
+    """Ids of a text; the fast tokenizer gives up on runs of very many blanks."""
+    try:
+        return load_tokenizer(path).encode(text, allowed_special="all")
+    except ValueError:
+        return load_patient_tokenizer(path).encode(text, add_special_tokens=False).ids
+
+
 def piece_table(docs: DataFrame, tokenizer_path: str, capacity: int, end_id: int) -> DataFrame:
     """Tokenize and cut documents: one row per piece, with its rank among the task's pieces of that length."""
 
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        tokenizer = load_tokenizer(tokenizer_path)
         task, seen = TaskContext.get().partitionId(), np.zeros(capacity + 1, dtype=np.int64)
         for batch in batches:
             rows = []
             for doc_id, text in zip(batch["doc_id"], batch["text"]):
-                ids = np.array(tokenizer.encode(text, allowed_special="all") + [end_id], dtype="<u4")
+                ids = np.array(token_ids(tokenizer_path, text) + [end_id], dtype="<u4")
                 n = len(ids)
                 start, piece = 0, 0
                 while start < n:
