@@ -22,6 +22,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from custlens.llm.samples import sample_rows
 from custlens.session import store
 from custlens.sources.tables import read_table
 
@@ -183,7 +184,7 @@ def nearest_neighbours(vectors: DataFrame, queries: DataFrame, k: int = 10, id_c
         return spark.createDataFrame([], "query_id long, rank int, vec_id long, score double")
     rows, asked = rows.where(F.size(v) == usual["dim"]), usable(queries).where(F.size(v) == usual["dim"])
     n = usual["count"]
-    sample = rows.orderBy(F.xxhash64("vec_id")).limit(SAMPLE_ROWS).toPandas()
+    sample = sample_rows(rows.select("vector"), SAMPLE_ROWS)
     tree = spark.sparkContext.broadcast(fit_tree(np.stack(sample["vector"]), max(1, min(n, 20 * SAMPLE_ROWS) // LEAF_ROWS)))
 
     @F.pandas_udf("long")
@@ -199,7 +200,7 @@ def nearest_neighbours(vectors: DataFrame, queries: DataFrame, k: int = 10, id_c
     blocks = filed.join(sizes, "leaf").withColumn("block", F.pmod(F.xxhash64("vec_id"), F.col("n_blocks")).cast("int")).select(
         "leaf", "block", "vec_id", "vector")
 
-    trial = asked.orderBy(F.xxhash64("vec_id", F.lit(1))).limit(TRIAL_QUERIES).toPandas()
+    trial = sample_rows(asked, TRIAL_QUERIES)
     if not len(trial):
         return spark.createDataFrame([], "query_id long, rank int, vec_id long, score double")
     # equally near vectors are equally good, so the distances are compared

@@ -22,6 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from custlens.llm import char_tagger
+from custlens.llm.samples import sample_rows
 from custlens.sources.tables import read_table
 
 KINDS = ("email", "ip", "card", "phone")
@@ -61,7 +62,7 @@ def pattern_spans(text: str) -> list[Span]:
             free = found.end()
             spans.append(("email", start, free))
         at = text.find("@", max(at + 1, free))
-    spans += [("ip", *m.span()) for m in IP.finditer(text) if all(len(p.lstrip("0")) < 4 and int(p) < 256 for p in m[0].split("."))]
+    spans += [("ip", *m.span()) for m in IP.finditer(text) if all(len(p) < 4 and int(p or 0) < 256 for p in (part.lstrip("0") for part in m[0].split(".")))]
     for m in CARD.finditer(text):
         digits = m[0].replace(" ", "").replace("-", "")
         if 13 <= len(digits) <= 19 and passes_luhn(digits):
@@ -192,9 +193,8 @@ def join_spans(spans: list[Span]) -> str:
 
 def fit_on_words(docs: DataFrame, text_col: str = "text") -> dict[str, np.ndarray]:
     """Train a tagger with the words of at most ``SAMPLE_TEXTS`` documents around its examples."""
-    sample = (docs.select(F.substring(text_col, 1, 5000).alias("t")).where("t IS NOT NULL")
-              .orderBy(F.xxhash64("t"), "t").limit(SAMPLE_TEXTS).collect())
-    return train_tagger([r["t"] for r in sample])
+    texts = docs.where(F.col(text_col).isNotNull()).select(F.substring(text_col, 1, 5000).alias("t"))
+    return train_tagger(list(sample_rows(texts, SAMPLE_TEXTS)["t"]))
 
 
 def personal_data(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:

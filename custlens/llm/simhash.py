@@ -27,15 +27,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from custlens.llm.components import connected_components, local_components
+from custlens.llm.samples import sample_rows
 from custlens.session import store
 from custlens.sources.tables import read_table
 
 SHINGLE = 3
 DISTANCE = 3
 SEED = 42
-# Fingerprints per shard, and sampled halves per shard to fit the tree's upper levels.
+# Fingerprints per shard, and sampled halves per shard to fit the tree's upper levels. With this many
+# shards at most, the sample and the tree stay below 10 MB; larger tables have larger shards.
 SHARD_ROWS = 20_000
 SAMPLES = 64
+MOST_SHARDS = 16_384
 # Halves in a leaf of a shard's own tree.
 LEAF_ROWS = 512
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
@@ -97,7 +100,11 @@ def grow_tree(sample: np.ndarray, leaves: int, seed: int) -> list[tuple[int, int
 
 
 def visits(nodes: list, halves: np.ndarray, radius: int) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
-    """For each shard: the positions of the halves that come there, and whether it is their own shard."""
+    """For each shard: the positions of the halves that come there, and whether it is their own shard.
+
+    Near a cut, halves of the outer side also visit the inner one. That is enough for two near halves
+    on different sides to meet.
+    """
     todo = [(0 if nodes else -1, np.arange(len(halves)), np.ones(len(halves), dtype=bool))]
     while todo:
         at, rows, home = todo.pop()
@@ -108,7 +115,7 @@ def visits(nodes: list, halves: np.ndarray, radius: int) -> Iterator[tuple[int,
             continue
         point, cut, inner, outer = nodes[at]
         d = np.bitwise_count(halves[rows] ^ np.uint32(point)).astype(np.int16)
-        for child, comes, lives in ((inner, d - radius <= cut, d <= cut), (outer, d + radius > cut, d > cut)):
+        for child, comes, lives in ((inner, d - radius <= cut, d <= cut), (outer, d > cut, d > cut)):
             todo.append((child, rows[comes], (home & lives)[comes]))
 
 
@@ -123,7 +130,7 @@ def leaf_links(prints: np.ndarray, shift: int, distance: int, seed: int) -> tupl
         cut = _split(halves[rows], rng) if len(rows) > LEAF_ROWS else None
         if cut is not None:
             d = np.bitwise_count(halves[rows] ^ np.uint32(cut[0])).astype(np.int16)
-            parts = rows[d - radius <= cut[1]], rows[d + radius > cut[1]]
+            parts = rows[d - radius <= cut[1]], rows[d > cut[1]]
             if max(map(len, parts)) < 0.9 * len(rows):
                 todo += parts
                 continue
@@ -145,11 +152,8 @@ def fingerprint_links(prints: DataFrame, distance: int = DISTANCE) -> DataFrame:
     spark, n = prints.sparkSession, prints.count()
     shards = max(1, -(-n // SHARD_ROWS))
     # keep tasks busy on small tables as well
-    shards = max(shards, min(16, -(-n // 1000)))
-    wanted = SAMPLES * shards
-    sample = prints.orderBy(F.xxhash64("fingerprint")).limit(wanted) if n <= 4 * wanted else prints.where(
-        F.pmod(F.xxhash64("fingerprint"), F.lit(n // wanted)) == 0)
-    sample = np.array([r[0] for r in sample.collect()], dtype=np.int64).view(np.uint64)
+    shards = min(max(shards, min(16, -(-n // 1000))), MOST_SHARDS)
+    sample = sample_rows(prints.select("fingerprint"), SAMPLES * shards)["fingerprint"].to_numpy(dtype=np.int64).view(np.uint64)
     trees = spark.sparkContext.broadcast([
         grow_tree((sample >> np.uint64(s)).astype(np.uint32), shards, s) for s in (0, 32)])
 

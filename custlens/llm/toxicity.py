@@ -32,6 +32,7 @@ import zstandard
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from custlens.llm.samples import sample_rows
 from custlens.sources.tables import read_table
 
 # Labelled texts that the dictionaries and the curve are fitted on, at most.
@@ -170,12 +171,12 @@ def train_model(texts: list[str | None], labels: list[int]) -> ToxicityModel:
 
 def fit_on_labels(docs: DataFrame, labels: DataFrame, rows: int = TRAINING_ROWS, id_col: str = "doc_id",
                   text_col: str = "text", label_col: str = "toxic") -> ToxicityModel:
-    """Train on at most ``rows`` labelled documents, picked by a hash of their id."""
-    picked = (labels.where(F.col(label_col).isin(0, 1) & F.col(id_col).isNotNull())
-              .select(F.col(id_col).alias("_id"), F.col(label_col).alias("_label"))
-              .orderBy(F.xxhash64("_id"), "_label").limit(rows))
-    data = (docs.select(F.col(id_col).alias("_id"), F.col(text_col).alias("_text")).join(picked, "_id")
-            .orderBy(F.xxhash64("_id"), "_text").toPandas())
+    """Train on a sample of at most ``rows`` labelled documents."""
+    known = (labels.where(F.col(label_col).isin(0, 1) & F.col(id_col).isNotNull())
+             .select(F.col(id_col).alias("_id"), F.col(label_col).alias("_label")))
+    picked = docs.sparkSession.createDataFrame(sample_rows(known, rows), known.schema)
+    data = sample_rows(docs.select(F.col(id_col).alias("_id"), F.col(text_col).alias("_text")).join(F.broadcast(picked), "_id"), rows)
+    data = data.sort_values(["_id", "_label"])
     return train_model(list(data["_text"]), list(data["_label"]))
 
 

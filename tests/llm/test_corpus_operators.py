@@ -6,6 +6,7 @@ import hashlib
 import io
 import os
 import random
+import re
 import zlib
 
 import numpy as np
@@ -129,6 +130,14 @@ def test_packed_ids_of_special_tokens(spark, tokenizer_file):
     assert [r["length"] for r in packing.pack_documents(frame, tokenizer_file).collect()] == [2]
 
 
+def test_very_long_blanks_are_tokenized(tokenizer_file):
+    from tokenizers import Tokenizer
+
+    text = " " * 1_000_000 + "a"
+    reference = Tokenizer.from_file(tokenizer_file.replace(".tiktoken", ".json"))
+    assert packing.token_ids(tokenizer_file, text) == reference.encode(text, add_special_tokens=False).ids
+
+
 def test_plan_fills_exact_complements():
     plan = packing.plan_sequences({60: 3, 40: 1, 25: 2, 15: 2, 100: 5}, 100)
     assert sum(times for _, times in plan) == 8
@@ -198,6 +207,26 @@ def test_patterns_of_personal_data():
     assert pii.mask(text[:22], pii.pattern_spans(text[:22])) == "x [EMAIL], [IP]"
 
 
+def test_patterns_match_the_plain_expressions():
+    def plain(text):
+        spans = [("email", *m.span()) for m in re.finditer(r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", text)]
+        spans += [("ip", *m.span()) for m in re.finditer(r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)", text) if all(int(p) < 256 for p in m[0].split("."))]
+        for kind, pattern, least, most in (("card", r"[0-9]([ -]?[0-9])+", 13, 19), ("phone", r"\+[0-9][ ().0-9-]+[0-9]", 9, 15)):
+            for m in re.finditer(pattern, text):
+                digits = [int(c) for c in m[0] if c.isdigit()]
+                luhn = sum(d if i % 2 == 0 else sum(divmod(2 * d, 10)) for i, d in enumerate(digits[::-1])) % 10 == 0
+                if least <= len(digits) <= most and (kind == "phone" or luhn):
+                    spans.append((kind, *m.span()))
+        return spans
+
+    rng = random.Random(14)
+    for _ in range(5000):
+        text = "".join(rng.choice(["a", "Z", "@", ".", "-", "+", " ", "(", ")", "\n", "00", "1.2.3", "4111 1111-1111 1111", str(rng.randrange(999))])
+                       for _ in range(rng.randrange(25)))
+        assert pii.pattern_spans(text) == plain(text), text
+    assert pii.pattern_spans("0" * 5000 + ".1.1.1") == [("ip", 0, 5006)]
+
+
 def test_tagger_finds_labelled_spans_and_keeps_patterns(spark, docs, no_docs):
     model = pii.train_tagger([" ".join(WORDS)] * 3)
     x, tags = pii.labelled_windows([" ".join(WORDS[::-1])], 300, seed=5)
@@ -228,12 +257,28 @@ def test_toxicity_on_held_out_texts():
     assert 0 <= toxicity.train_model([], []).score(None) <= 1
 
 
+def test_toxicity_of_a_table_never_sees_held_out_labels(spark, no_docs):
+    rng = random.Random(15)
+    texts = {i: sentence(rng, 40) + (" vilemuck vilemuckery rotpest" if i % 4 == 0 else "") for i in range(600)}  # invented insults
+    held = {i for i in texts if zlib.crc32(str(i).encode()) % 5 == 0}
+    docs = spark.createDataFrame([(i, t, 7.0) for i, t in texts.items()] + [(None, None, 1.0), (3, texts[3], 7.0)], "doc_id long, text string, score double")
+    labels = lambda flip: spark.createDataFrame([(i, int((i % 4 == 0) != (flip and i in held))) for i in texts], "doc_id long, toxic int")
+    scores = [toxicity.score_texts(docs, toxicity.fit_on_labels(docs, toxicity.training_labels(labels(flip)))).toPandas() for flip in (False, True)]
+    assert len(scores[0]) == 602 and (scores[0].score == scores[1].score).all() and scores[0].score.between(0, 1).all()
+    seen = scores[0][scores[0].doc_id.isin(held)]
+    assert ((seen.score >= 0.5) == (seen.doc_id % 4 == 0)).mean() > 0.95
+    kept = toxicity.drop_toxic(docs, labels(False))
+    assert kept.columns == docs.columns and kept.where("doc_id % 4 = 0").count() < 10
+    assert toxicity.drop_toxic(no_docs, labels(False)).count() == 0
+
+
 def test_repeated_passages(spark, no_docs):
     rng = random.Random(6)
     passage = ". ".join(sentence(rng, 12) for _ in range(6)) + "."
     rows = [(i, f"{sentence(rng, 40)}. {passage if i in (3, 8) else ''} {sentence(rng, 30)}.") for i in range(12)] + [(50, None), (None, passage)]
     got = passages.repeated_passages(spark.createDataFrame(rows, "doc_id long, text string")).toPandas()
-    assert set(got.doc_id) == {3, 8} and set(got[got.removed].doc_id) == {8} and set(got.first_doc_id) == {3}
+    ids = lambda part: set(part.doc_id.fillna(-1))
+    assert ids(got) == {3, 8, -1} and ids(got[got.removed]) == {8, -1} and set(got.first_doc_id) == {3}
     assert passages.repeated_passages(no_docs).count() == 0
 
 
@@ -251,15 +296,48 @@ def test_passages_of_short_sentences_repeat(spark):
 
 def test_all_paragraphs_of_a_bucket_are_compared(spark, monkeypatch):
     monkeypatch.setattr(passages, "BLOCK_ROWS", 10)
+    monkeypatch.setattr(passages, "band_keys", lambda texts: np.zeros((len(texts), passages.BANDS), dtype=np.int64))
     rng = random.Random(8)
     texts = [sentence(rng, 40) for _ in range(30)]
     texts += [t + " end" for t in texts]
     hashes = rng.sample(range(1000), 60)
-    units = spark.createDataFrame([(h, t, [1]) for h, t in zip(hashes, texts)], "hash long, text string, bands array<long>")
+    units = spark.createDataFrame([*zip(hashes, texts)] * 2, "hash long, text string")
     got = {frozenset(r) for r in passages.similar_pairs(units).collect()}
     assert got == {frozenset((hashes[i], hashes[i + 30])) for i in range(30)}
 
 
+def test_bands_find_nearly_all_similar_paragraphs():
+    rng = random.Random(12)
+    texts = [sentence(rng, 45) for _ in range(1500)]
+    near = [" ".join(t.split()[rng.randrange(5):]) for t in texts]
+    a, b = passages.band_keys(texts), passages.band_keys(near)
+    both = [(set(passages.shingles(x)), set(passages.shingles(y))) for x, y in zip(texts, near)]
+    similar = np.array([len(x & y) >= passages.SIMILARITY * len(x | y) for x, y in both])
+    assert similar.sum() > 1000 and (a == b).any(axis=1)[similar].mean() > 0.985
+    assert not (a[1:] == b[:-1]).any() and (passages.band_keys(texts[5:6]) == a[5]).all()
+
+
+def test_repeated_sentences_match_brute_force(spark):
+    """Long documents of single-sentence lines, some copied or nearly copied, against a comparison of all pairs."""
+    rng = random.Random(13)
+    pool = [sentence(rng, 25) + "." for _ in range(60)]
+    pool += [p[:-1] + " more." for p in pool[:20]]
+    docs = [[rng.choice(pool) if rng.random() < 0.3 else sentence(rng, 25) + "." for _ in range(12)] for _ in range(40)]
+    got = passages.repeated_passages(spark.createDataFrame([(i, "\n".join(d)) for i, d in enumerate(docs)], "doc_id long, text string")).toPandas()
+    lines = [(i, sum(len(x) + 1 for x in d[:k]), x) for i, d in enumerate(docs) for k, x in enumerate(d)]
+    sets = [passages.shingles(x) for _, _, x in lines]
+    links = [(i, j) for i in range(len(lines)) for j in range(i) if len(sets[i] & sets[j]) >= passages.SIMILARITY * len(sets[i] | sets[j])]
+    label = components.local_components(len(lines), *np.array(links).T)
+    expected = {lines[i][:2]: label[i] for i in range(len(lines)) if (label == label[i]).sum() > 1}
+    assert set(zip(got.doc_id, got.start)) == set(expected)
+    groups = got.assign(own=[expected[key] for key in zip(got.doc_id, got.start)])
+    assert (groups.groupby("passage_id").own.nunique() == 1).all() and (groups.groupby("own").passage_id.nunique() == 1).all()
+    kept = got[~got.removed].set_index("passage_id")
+    assert len(kept) == got.passage_id.nunique()
+    for row in got.itertuples():
+        assert (row.doc_id, row.start) >= (kept.doc_id[row.passage_id], kept.start[row.passage_id])
+
+
 @pytest.mark.parametrize("page, text", [
     ("<p>One<p>Two &amp; <b>three</b>", "One\n\nTwo & three"),
     ("<ul><li>a<li>b<ol><li>c</ol></ul>", "- a\n- b\n  1. c"),
@@ -274,6 +352,26 @@ def test_page_text(page, text):
     assert html_text.page_text(page) == text
 
 
+@pytest.mark.parametrize("page, length", [("<a" * 100_000, 200_000), ('<a "' * 50_000 + ">x", 1), ("<b>x" + "<a " * 100_000, 300_000), ("x<!--" * 50_000, 1)])
+def test_broken_markup_takes_linear_time(page, length):
+    assert len(html_text.page_text(page)) == length
+
+
+def test_shown_text_stays_and_wide_cells_do_not_pad_others():
+    assert html_text.page_text('<p aria-hidden="true">seen <i hidden>not</i>') == "seen"
+    page = "<table><tr><td>" + "w" * 20_000 + "<td>x" + "<tr><td>a<td>b" * 2000
+    text = html_text.page_text(page)
+    assert len(text) < len(page) and text.endswith("a  b")
+
+
+def test_pages_of_a_table(spark):
+    rows = [(1, "<p>a", "x"), (1, "<p>a", "x"), (None, None, None), (2, "", "y")]
+    pages = spark.createDataFrame(rows, "page_id long, html string, text string")
+    got = html_text.extract_text(pages).collect()
+    assert sorted((r["page_id"] or 0, r["text"]) for r in got) == [(0, ""), (1, "a"), (1, "a"), (2, "")]
+    assert html_text.extract_text(pages.limit(0)).count() == 0
+
+
 def test_nearest_vectors(spark):
     rng = np.random.default_rng(8)
     v = rng.normal(size=(600, 8))
