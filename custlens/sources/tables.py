@@ -117,24 +117,3 @@ def read_table(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
     if schema is not None:
         reader = reader.schema(schema)
     return reader.parquet(table_path(source_dir, name))
-
-
-def read_csv(spark: SparkSession, path: str, schema: T.StructType | None = None,
-             header: bool = True) -> DataFrame:
-    """Read headed CSV text. With a schema, unparseable numbers become null."""
-    reader = spark.read.option("header", str(header).lower()).option("mode", "PERMISSIVE")
-    if schema is not None:
-        reader = reader.schema(schema)
-    return reader.csv(path)
-
-
-def find_tables(spark: SparkSession, root: str, file_glob: str, fmt: str = "parquet",
-                schema: T.StructType | None = None) -> DataFrame:
-    """Read every file under ``root`` (recursively) whose name matches ``file_glob``."""
-    reader = (spark.read.format(fmt).option("recursiveFileLookup", "true")
-              .option("pathGlobFilter", file_glob))
-    if fmt == "csv":
-        reader = reader.option("header", "true")
-    if schema is not None:
-        reader = reader.schema(schema)
-    return reader.load(root)
