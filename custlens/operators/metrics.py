@@ -57,7 +57,7 @@ def spearman(df: DataFrame, group: Sequence[str], id_col: str, actual: str = "ac
 def _gini_terms(df: DataFrame, group: Sequence[str], id_col: str, key: str, actual: str,
                 prefix: str) -> DataFrame:
     """Sums needed for G(key): ascending key, ties by id descending."""
-    ranked = rank_rows(df.select(*group, id_col, key, actual), [(key, "asc"), (id_col, "desc")],
+    ranked = rank_rows(df.select(*dict.fromkeys([*group, id_col, key, actual])), [(key, "asc"), (id_col, "desc")],
                        group, rank_col="_r", size_col="_n")
     return ranked.groupBy(*group).agg(
         F.max("_n").alias("n"), F.sum(F.col(actual)).alias(f"{prefix}_sy"),

@@ -14,11 +14,10 @@ from functools import partial, reduce
 
 from pyspark import inheritable_thread_target
 from pyspark.ml import Pipeline
-from pyspark.ml.classification import LogisticRegression, RandomForestClassifier
+from pyspark.ml.classification import RandomForestClassifier
 from pyspark.ml.feature import StandardScaler, VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.ml.regression import (DecisionTreeRegressor, GBTRegressor, GeneralizedLinearRegression, LinearRegression,
-                                   RandomForestRegressor)
+from pyspark.ml.regression import DecisionTreeRegressor, GBTRegressor, LinearRegression, RandomForestRegressor
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -26,6 +25,7 @@ from custlens.functions.columns import calendar_days, unit_hash
 from custlens.operators import metrics as m
 from custlens.operators.intervals import conformal_quantiles
 from custlens.operators.ranking import percentiles
+from custlens.operators.zero_inflated import fit_heads
 from custlens.plans.features import (customer_split, future_value_labels, invoice_gap_stats,
                                      monthly_sequences, profile_features, ratio_features,
                                      retail_window_frames, series_summary, stratified_split, train_median_fill,
@@ -205,26 +205,13 @@ def learned_scores(train: DataFrame, test: DataFrame, model: str, features: Sequ
 
 
 def ziln_scores(train: DataFrame, test: DataFrame, features: Sequence[str] = FEATURES) -> DataFrame:
-    """Zero-inflated lognormal: logistic p, linear mu on ln y, and a gamma regression of
-    its squared residuals, which gives every customer a sigma of their own."""
-    tr = train.withColumn("_buy", (F.col("ActualCLV") > 0).cast("double"))
-    lr = LogisticRegression(maxIter=100, regParam=0.01).setProbabilityCol("_prob").setRawPredictionCol("_raw")
-    p = _fit_predict(lr, tr, test, features, "_buy", "_cls", scale=True)
-    p = p.withColumn("p", vector_to_array("_prob")[1]).drop("features", "scaled", "_prob", "_raw", "_cls")
-    pos = train.filter(F.col("ActualCLV") > 0).withColumn("_ly", F.log("ActualCLV"))
-    mu_model = Pipeline(stages=[_assemble(features),
-                                StandardScaler(inputCol="features", outputCol="scaled", withMean=True, withStd=True),
-                                LinearRegression(featuresCol="scaled", labelCol="_ly", predictionCol="_mu",
-                                                 regParam=0.1)]).fit(pos)
-    residuals = mu_model.transform(pos).withColumn("_r2", F.greatest((F.col("_ly") - F.col("_mu")) ** 2, F.lit(1e-4)))
-    spread = GeneralizedLinearRegression(family="gamma", link="log", featuresCol="scaled", labelCol="_r2",
-                                         predictionCol="_s2", regParam=1.0).fit(residuals)
-    scored = spread.transform(mu_model.transform(p.drop("features", "scaled")))
-    mu = F.least(F.greatest(F.col("_mu"), F.lit(-10.0)), F.lit(15.0))
-    sigma = F.least(F.greatest(F.sqrt("_s2"), F.lit(0.01)), F.lit(3.0))
-    value = F.least(F.col("p") * F.exp(mu + sigma * sigma / 2), F.lit(200000.0))
-    return scored.select(*KEY, F.col("ActualCLV").alias("actual"), "p", mu.alias("mu"), sigma.alias("sigma"),
-                         F.greatest(F.lit(0.0), value).alias("score"))
+    """Zero-inflated lognormal value: each customer's purchase probability, and mean and spread of ln spend."""
+    p, mu, sigma = fit_heads(train, features, "ActualCLV").columns()
+    mu = F.least(F.greatest(mu, F.lit(-10.0)), F.lit(15.0))
+    sigma = F.least(F.greatest(sigma, F.lit(0.01)), F.lit(3.0))
+    scored = test.na.fill(0.0, subset=list(features)).select(*KEY, F.col("ActualCLV").alias("actual"), p.alias("p"), mu.alias("mu"), sigma.alias("sigma"))
+    value = F.col("p") * F.exp(F.col("mu") + F.col("sigma") ** 2 / 2)
+    return scored.withColumn("score", F.least(value, F.lit(200000.0)))
 
 
 VALUE_MODELS = ["linear", "ridge_log", "random_forest", "boosted_raw", "boosted_log"]
