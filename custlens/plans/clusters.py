@@ -7,6 +7,8 @@ seeded starts are fitted and the one with the lowest within-cluster cost is kept
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, SparkSession
@@ -15,21 +17,27 @@ from pyspark.sql import functions as F
 from custlens.operators import graph
 from custlens.operators.ranking import percentiles
 from custlens.plans.features import future_value_labels, profile_features, retail_window_frames, vip_labels
+from custlens.plans.models import side_by_side
 from custlens.plans.products import product_vectors
+from custlens.session import store
 
 K, STARTS = 6, 10
+# Far more than k-means needs to settle.
+MOST_ROUNDS = 10_000
 
 
 def best_kmeans(points: DataFrame, k: int = K, starts: int = STARTS, seed: int = 0) -> DataFrame:
-    """Cluster ids from the lowest-cost of several seeded k-means fits."""
-    data = points.withColumn("features", array_to_vector("x")).persist()
-    best, best_cost = None, None
-    for s in range(starts):
-        model = KMeans(k=k, seed=seed + s, maxIter=100, tol=0.0, featuresCol="features",
-                       predictionCol="cluster").fit(data)
-        cost = model.summary.trainingCost
-        if best_cost is None or cost < best_cost:
-            best, best_cost = model, cost
+    """Cluster ids from the lowest-cost of several seeded k-means fits, which run side by side.
+
+    Each goes on until no centre moves, so every centre is the mean of its members.
+    """
+    data = store(points.withColumn("features", array_to_vector("x")), "points")
+
+    def fit(start: int):
+        return KMeans(k=k, seed=seed + start, maxIter=MOST_ROUNDS, tol=0.0, featuresCol="features", predictionCol="cluster").fit(data)
+
+    models = side_by_side(data.sparkSession, [partial(fit, s) for s in range(starts)])
+    best = min(models, key=lambda model: model.summary.trainingCost)
     return best.transform(data).select("CustomerID", F.col("cluster").cast("int"))
 
 
@@ -79,8 +87,10 @@ def run_customer_kmeans_segments(spark: SparkSession, source_dir: str) -> DataFr
     return segments(spark, source_dir)
 
 
-def run_cluster_profile(spark: SparkSession, source_dir: str) -> DataFrame:
+def run_cluster_profile(spark: SparkSession, source_dir: str, clusters: DataFrame | None = None) -> DataFrame:
+    """Size, means and labels of each taste cluster; ``clusters`` are stored results of the segments job, fitted anew if not given."""
     _, _, obs, pred = retail_window_frames(spark, source_dir, [3])
-    taste = segments(spark, source_dir, ("taste",)).drop("space")
+    clusters = segments(spark, source_dir, ("taste",)) if clusters is None else clusters
+    taste = clusters.where("space = 'taste'").drop("space")
     return cluster_profile(taste, profile_features(obs).drop("window_id"),
                            vip_labels(future_value_labels(obs, pred)).drop("window_id"))

@@ -9,13 +9,16 @@ so it is broadcast; household lines are only ever grouped, never collected.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from custlens.functions.columns import elapsed_days
+from custlens.operators import graph
 from custlens.operators.ranking import percentiles
 from custlens.plans.features import day_gap_stats
+from custlens.session import store
 from custlens.sources.tables import read_table
 
 DAY_ORIGIN = "2000-01-01"
@@ -142,6 +145,30 @@ def taste_diversity(obs: DataFrame, products: DataFrame) -> DataFrame:
     return out.select(F.col("customer_id").alias("household_key"), value.alias("taste_diversity"))
 
 
+def household_taste(norm: DataFrame, dimensions: int = 32, specs: Sequence[tuple] = WEEK_WINDOWS) -> tuple[DataFrame, list[str]]:
+    """Taste of each (window, household): its spend-weighted mean product vector, and how far recent taste has moved.
+
+    Returns the columns' names as well. Product vectors are learned from the weeks that every window
+    has seen. ``taste_drift`` compares the last 13 observed weeks with all; null without spend in them.
+    """
+    known = norm.filter(F.col("week_no") <= min(weeks for _, weeks, _ in specs))
+    baskets = graph.basket_products(known, "basket_id", "product_id")
+    edges = graph.ppmi_by_edge_mass(graph.cooccurrence(known, "basket_id", "product_id"))
+    vectors = store(graph.svd_vectors(graph.supported(baskets, 5), edges, dimensions), "product-vectors")
+    size = vectors.select(F.size("vector").alias("k")).first()
+    names = [f"taste_{d}" for d in range(size["k"] if size else 0)]
+    spend = store(norm.groupBy("customer_id", "product_id", "week_no").agg(F.sum("revenue").alias("revenue")), "weekly-spend")
+    parts = []
+    for window_id, weeks, _ in specs:
+        seen = spend.filter(F.col("week_no") <= weeks)
+        whole = graph.weighted_profile(seen, vectors, "customer_id", "product_id", "revenue")
+        recent = graph.weighted_profile(seen.filter(F.col("week_no") > weeks - 13), vectors, "customer_id", "product_id", "revenue")
+        parts.append(whole.join(recent.withColumnRenamed("profile", "_recent"), "customer_id", "left").select(
+            F.lit(window_id).alias("window_id"), F.col("customer_id").alias("CustomerID"), *[F.col("profile")[d].alias(c) for d, c in enumerate(names)],
+            graph.cosine_drift("profile", "_recent").alias("taste_drift")))
+    return reduce(DataFrame.unionByName, parts), [*names, "taste_drift"]
+
+
 def week_windows(spark: SparkSession, specs: Sequence[tuple] = WEEK_WINDOWS) -> DataFrame:
     return spark.createDataFrame([(w, o, o + p) for w, o, p in specs],
                                  "window_id string, obs_weeks int, pred_to int")

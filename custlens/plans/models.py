@@ -434,9 +434,14 @@ def run_grocery_walkforward_benchmark(spark: SparkSession, source_dir: str, out_
 
 
 def run_grocery_feature_build(spark: SparkSession, source_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Store the grocery household feature table (all week windows), partitioned by window."""
+    """Store the grocery household features with taste (all week windows), partitioned by window."""
+    from custlens.plans.grocery import household_taste, normalise_grocery
+    from custlens.sources.tables import read_table
+
     path = f"{out_dir or shared_dir(spark, 'grocery-features')}/features"
-    write_table(grocery_table(spark, source_dir), path, partition_by=["window_id"])
+    taste, names = household_taste(normalise_grocery(read_table(spark, source_dir, "grocery_lines")))
+    table = grocery_table(spark, source_dir).join(taste, KEY, "left").na.fill(0.0, subset=names)
+    write_table(table, path, partition_by=["window_id"])
     return spark.read.parquet(path)
 
 
