@@ -56,7 +56,7 @@ def row_losses(heads: np.ndarray, amounts: np.ndarray) -> tuple[np.ndarray, np.n
 
 
 def minimise(evaluate: Callable[[np.ndarray], tuple[float, np.ndarray]], at: np.ndarray, rounds: int = 200, memory: int = 10,
-             tolerance: float = 1e-7) -> np.ndarray:
+             tolerance: float = 1e-5) -> np.ndarray:
     """The lowest point of a smooth function, which returns value and slope, by limited-memory quasi-Newton steps."""
     value, slope = evaluate(at)
     past: list[tuple[np.ndarray, np.ndarray]] = []
