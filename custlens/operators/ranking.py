@@ -3,7 +3,7 @@
 A window function ordered over a whole table (or over one huge group) runs in a
 single task. ``rank_rows`` gives the same answer without that bottleneck:
 
-1. The input is stored, so it is computed once, and counted. Small inputs are ranked with
+1. The input is cached, so it is computed once, and counted. Small inputs are ranked with
    a plain window per group.
 2. Otherwise Spark repartitions the rows by range of the full sort key (group keys, order
    keys, tie-break id), and each row keeps its partition's number. Because the key is a
@@ -24,6 +24,7 @@ from collections.abc import Sequence
 from functools import reduce
 from operator import and_
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -53,7 +54,8 @@ def rank_rows(df: DataFrame, order: OrderSpec, group: Sequence[str] = (),
     """
     group = list(group)
     sort_cols = _sort_columns(order)
-    df = store(df, "unranked")
+    # several rankings often share an input, which is then computed once
+    df = df.persist(StorageLevel.MEMORY_AND_DISK)
     n_buckets = max(1, math.ceil(df.count() / (rows_per_bucket or ROWS_PER_BUCKET)))
 
     if n_buckets == 1:
