@@ -1,7 +1,7 @@
 """Structured Streaming versions of the ingest and rollup jobs.
 
-Sources are file streams with declared schemas: every new file whose name matches
-the table's pattern in the landing folder is a new piece of input. Progress lives in
+Sources are file streams with declared schemas: every new file in the landing folder
+whose name, or whose folder's name, matches the table's pattern is a new piece of input. Progress lives in
 a checkpoint, so a stopped job resumes where it left off.
 
 Stateful rollups (monthly KPIs, customer state, loyalty baskets) use one pattern that
@@ -37,11 +37,14 @@ STATE_BUCKETS = 64
 
 def file_stream(spark: SparkSession, landing_dir: str, pattern: str, schema,
                 files_per_trigger: int | None = None) -> DataFrame:
-    """A stream of the Parquet files in ``landing_dir`` whose names match ``pattern``."""
-    reader = spark.readStream.schema(schema).option("pathGlobFilter", pattern)
+    """A stream of the Parquet files in ``landing_dir`` whose names match ``pattern``.
+
+    A folder whose name matches counts as a table of many files, and all of them are read.
+    """
+    reader = spark.readStream.schema(schema)
     if files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", files_per_trigger)
-    return reader.parquet(landing_dir)
+    return reader.parquet(f"{landing_dir.rstrip('/')}/{pattern}")
 
 
 def _overwrite_partitions(df: DataFrame, path: str, cols: list[str]) -> None:

@@ -98,3 +98,15 @@ def test_first_batch_without_clean_lines(spark, sf_dir, duck):
         if part is guests:
             assert jobs.read_monthly_kpis(spark, out).count() == 0
     compare_with_sql(jobs.read_monthly_kpis(spark, out), duck, descriptive.MONTHLY_ACTIVE_SQL)
+
+
+def _as_folder(spark, sf_dir: str, name: str) -> str:
+    """A source folder where the table is itself a folder of part files."""
+    landing = tempfile.mkdtemp(prefix="landing-")
+    spark.read.parquet(f"{sf_dir}/{name}.parquet").repartition(3).write.parquet(f"{landing}/{name}.parquet")
+    return landing
+
+
+def test_customer_state_of_table_in_parts(spark, sf_dir, duck):
+    found = jobs.run_customer_state_upsert(spark, _as_folder(spark, sf_dir, "retail_lines"))
+    compare_with_sql(found, duck, jobs.CUSTOMER_STATE_UPSERT_SQL)
