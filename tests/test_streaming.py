@@ -110,3 +110,8 @@ def _as_folder(spark, sf_dir: str, name: str) -> str:
 def test_customer_state_of_table_in_parts(spark, sf_dir, duck):
     found = jobs.run_customer_state_upsert(spark, _as_folder(spark, sf_dir, "retail_lines"))
     compare_with_sql(found, duck, jobs.CUSTOMER_STATE_UPSERT_SQL)
+
+
+def test_baskets_of_table_in_parts(spark, sf_dir, duck):
+    found = jobs.run_loyalty_basket_stream(spark, _as_folder(spark, sf_dir, "loyalty_lines"))
+    compare_with_sql(found, duck, loyalty.LOYALTY_BASKETS_SQL)
