@@ -115,3 +115,8 @@ def test_customer_state_of_table_in_parts(spark, sf_dir, duck):
 def test_baskets_of_table_in_parts(spark, sf_dir, duck):
     found = jobs.run_loyalty_basket_stream(spark, _as_folder(spark, sf_dir, "loyalty_lines"))
     compare_with_sql(found, duck, loyalty.LOYALTY_BASKETS_SQL)
+
+
+def test_monthly_kpis_of_table_in_parts(spark, sf_dir, duck):
+    found = jobs.run_streaming_monthly_kpis(spark, _as_folder(spark, sf_dir, "retail_lines"))
+    compare_with_sql(found, duck, descriptive.MONTHLY_ACTIVE_SQL)
