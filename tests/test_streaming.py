@@ -120,3 +120,8 @@ def test_baskets_of_table_in_parts(spark, sf_dir, duck):
 def test_monthly_kpis_of_table_in_parts(spark, sf_dir, duck):
     found = jobs.run_streaming_monthly_kpis(spark, _as_folder(spark, sf_dir, "retail_lines"))
     compare_with_sql(found, duck, descriptive.MONTHLY_ACTIVE_SQL)
+
+
+def test_ingest_of_table_in_parts(spark, sf_dir, duck):
+    found = jobs.run_retail_stream_ingest(spark, _as_folder(spark, sf_dir, "retail_lines"))
+    compare_with_sql(found, duck, retail.CLEAN_LOAD_SQL)
