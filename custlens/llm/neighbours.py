@@ -4,18 +4,21 @@ The tree is fitted on a bounded sample: each node splits its vectors into ``BRAN
 clusters, down to leaves of a given size. Every vector is filed under the leaf that it
 reaches by the nearest centre at each level. A query walks the tree best bin first: a
 priority queue holds the branches passed by, nearest centre first, and gives the next
-leaf to visit. How many leaves a query visits is calibrated: it is doubled until a sample
-of queries finds the wanted share of its true neighbours, known from brute force over all
-vectors.
-
-Leaves are stored in blocks of bounded size, so equal vectors in any number spread over
-many tasks. Queries meet the blocks of their leaves in a join; distances are exact.
+leaf to visit. How many leaves a query visits is calibrated: enough for a sample of queries
+to find the wanted share of its true neighbours, known from brute force over all vectors.
+
+Leaves are dealt into parts of bounded size: neighbouring small leaves share one, and a leaf
+with many vectors fills several, so equal vectors in any number spread over many tasks. A
+query is sent once to every part that holds one of its leaves and is compared with all
+vectors there, so what it costs to send queries grows with the parts, not with the leaves
+visited. Distances are exact.
 """
 
 from __future__ import annotations
 
 import heapq
 from collections.abc import Iterator
+from math import ceil
 
 import numpy as np
 import pandas as pd
@@ -29,12 +32,15 @@ from custlens.sources.tables import read_table
 # Vectors that the tree is fitted on, at most.
 SAMPLE_ROWS = 20_000
 BRANCHES = 8
-# Vectors filed per leaf, on average, and the most in one block.
+# Vectors filed per leaf, on average.
 LEAF_ROWS = 200
-BLOCK_ROWS = 500
+# Parts that a table is dealt into, while each holds between the least and the most vectors.
+PARTS, LEAST_ROWS, MOST_ROWS = 64, 2_000, 100_000
+# Queries that meet a part in one task, at most; distances and rows in memory at a time.
+TASK_QUERIES, CELLS, SENT_ROWS = 100_000, 2_000_000, 10_000
 # Queries that calibrate the number of visits.
 TRIAL_QUERIES = 64
-RECALL = 0.97
+RECALL, LEAST_VISITS = 0.97, 8
 
 
 def fit_tree(sample: np.ndarray, leaves: int, seed: int = 5) -> list[tuple[np.ndarray, list[int]]]:
@@ -102,19 +108,53 @@ def best_bins(nodes: list, query: np.ndarray, visits: int, counts: dict[int, int
     return found
 
 
+def deal_leaves(counts: dict[int, int], rows: int) -> dict[int, tuple[int, int]]:
+    """The first part of each leaf and how many parts it fills, with about ``rows`` vectors in a part at most."""
+    places, part, held = {}, 0, 0
+    for leaf, n in sorted(counts.items()):
+        if held and held + n > rows:
+            part, held = part + 1, 0
+        filled = -(-n // rows)
+        places[leaf] = part, filled
+        part, held = (part + filled, 0) if filled > 1 else (part, held + n)
+    return places
+
+
+def visits_needed(nodes: list, places: dict[int, tuple[int, int]], trial: dict[int, np.ndarray], true: pd.DataFrame, recall: float) -> int:
+    """Leaves that the ``trial`` queries must visit to meet the share ``recall`` of their ``true`` neighbours (query_id, leaf)."""
+    steps = []
+    for query_id, own in true.groupby("query_id"):
+        met = {}  # a part is met with the first of its leaves
+        for i, leaf in enumerate(best_bins(nodes, trial[query_id], 2 ** 62, {}, 0)):
+            if leaf in places:
+                met.setdefault(places[leaf][0], i + 1)
+        steps += [met[places[leaf][0]] for leaf in own["leaf"]]
+    return sorted(steps)[max(0, ceil(recall * len(steps)) - 1)] if steps else 1
+
+
 def _top(queries: pd.DataFrame, ids: np.ndarray, vectors: np.ndarray, k: int) -> pd.DataFrame:
     """The ``k`` nearest of ``vectors`` for each query but itself, by distance, then id."""
-    rows = []
-    for query_id, query in zip(queries["vec_id"], queries["vector"]):
-        d = np.sqrt(np.square(vectors - np.asarray(query, dtype=np.float64)).sum(axis=1))
-        d[ids == query_id] = np.inf
-        if len(d) > 4 * k:
-            near = np.flatnonzero(d <= np.partition(d, k - 1)[k - 1])
-        else:
-            near = np.arange(len(d))
-        near = near[np.lexsort((ids[near], d[near]))][:k]
-        rows += [(query_id, ids[i], d[i]) for i in near if np.isfinite(d[i])]
-    return pd.DataFrame(rows, columns=["query_id", "vec_id", "score"])
+    asked, query_ids = np.stack(queries["vector"]).astype(np.float64), queries["vec_id"].to_numpy()
+    found, step = [], max(1, CELLS // len(vectors))
+    with np.errstate(over="ignore", invalid="ignore"):
+        squares = np.square(vectors).sum(axis=1)
+        # what rounding may add to or take from a squared distance, as a share of both squares
+        unsure = 8 * (vectors.shape[1] + 4) * np.finfo(np.float64).eps
+        for at in range(0, len(asked), step):
+            some, own = asked[at:at + step], ids == query_ids[at:at + step, None]
+            both = squares + np.square(some).sum(axis=1)[:, None]
+            d = both - 2 * some @ vectors.T
+            d[own] = np.inf
+            both *= unsure
+            far = np.partition(d + both, k - 1, axis=1)[:, k - 1:k] if len(vectors) > k else np.inf
+            near = ~(d - both > far) & ~own
+            for query_id, query, chosen in zip(query_ids[at:at + step], some, near):
+                chosen = np.flatnonzero(chosen)
+                exact = np.sqrt(np.square(vectors[chosen] - query).sum(axis=1))
+                best = np.lexsort((ids[chosen], exact))[:k]
+                best = best[np.isfinite(exact[best])]
+                found.append((np.full(len(best), query_id), ids[chosen[best]], exact[best]))
+    return pd.DataFrame(dict(zip(["query_id", "vec_id", "score"], map(np.concatenate, zip(*found)))))
 
 
 def _best(found: DataFrame, k: int) -> DataFrame:
@@ -140,23 +180,34 @@ def brute_force(vectors: DataFrame, queries: pd.DataFrame, k: int) -> DataFrame:
     return _best(vectors.select("vec_id", "vector").mapInPandas(scan, "query_id long, vec_id long, score double"), k)
 
 
-def search(blocks: DataFrame, sizes: DataFrame, queries: DataFrame, tree, visits: int, k: int) -> DataFrame:
-    """The ``k`` nearest vectors found in the ``visits`` best leaves of each query. ``tree``: nodes and leaf sizes."""
+def search(parts: DataFrame, queries: DataFrame, tree, visits: int, k: int) -> DataFrame:
+    """The ``k`` nearest vectors found where the ``visits`` best leaves of each query are.
+
+    ``parts``: part, vec_id, vector; ``tree``: nodes, leaf sizes and leaf places.
+    """
+    groups = max(1, ceil(queries.count() / TASK_QUERIES))
+
     def walk(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        nodes, counts = tree.value
+        nodes, counts, places = tree.value
         for batch in batches:
-            leaves = [best_bins(nodes, np.asarray(v, dtype=np.float64), visits, counts, k + 1) for v in batch["vector"]]
-            yield batch.assign(leaf=leaves).explode("leaf").astype({"leaf": "int64"})[["vec_id", "vector", "leaf"]]
+            rows = []
+            for vec_id, query in zip(batch["vec_id"], batch["vector"]):
+                leaves = counts if visits >= len(counts) else best_bins(nodes, np.asarray(query, dtype=np.float64), visits, counts, k + 1)
+                own = {first + i for first, n in (places[leaf] for leaf in leaves if leaf in places) for i in range(n)}
+                rows += [(part, vec_id % groups, vec_id, query) for part in own]
+                while len(rows) >= SENT_ROWS:
+                    yield pd.DataFrame(rows[:SENT_ROWS], columns=["part", "group", "vec_id", "vector"])
+                    del rows[:SENT_ROWS]
+            yield pd.DataFrame(rows, columns=["part", "group", "vec_id", "vector"])
 
     def meet(key: tuple, asked: pd.DataFrame, there: pd.DataFrame) -> pd.DataFrame:
         if not len(asked) or not len(there):
             return pd.DataFrame({"query_id": [], "vec_id": [], "score": []})
         return _top(asked, there["vec_id"].to_numpy(), np.stack(there["vector"]).astype(np.float64), k)
 
-    asked = (queries.select("vec_id", "vector").mapInPandas(walk, "vec_id long, vector array<double>, leaf long")
-             .join(sizes, "leaf").withColumn("block", F.explode(F.sequence(F.lit(0), F.col("n_blocks") - 1)))
-             .select("leaf", "block", "vec_id", "vector"))
-    found = asked.groupBy("leaf", "block").cogroup(blocks.groupBy("leaf", "block")).applyInPandas(
+    asked = queries.select("vec_id", "vector").mapInPandas(walk, "part long, group long, vec_id long, vector array<double>")
+    there = parts.withColumn("group", F.explode(F.sequence(F.lit(0), F.lit(groups - 1)))).withColumn("group", F.col("group").cast("long"))
+    found = asked.groupBy("part", "group").cogroup(there.groupBy("part", "group")).applyInPandas(
         meet, "query_id long, vec_id long, score double")
     return _best(found, k)
 
@@ -193,27 +244,20 @@ def nearest_neighbours(vectors: DataFrame, queries: DataFrame, k: int = 10, id_c
             yield pd.Series(own_leaves(tree.value, np.stack(batch)) if len(batch) else [], dtype="int64")
 
     filed = store(rows.distinct().withColumn("leaf", leaf(v)), "leaves")
-    sizes = store(filed.groupBy("leaf").agg(F.ceil(F.count(F.lit(1)) / BLOCK_ROWS).cast("int").alias("n_blocks"), F.count(F.lit(1)).alias("n")), "leaf-sizes")
     # the number of leaves is bounded by the sample
-    counts = {r["leaf"]: r["n"] for r in sizes.collect()}
-    walks = spark.sparkContext.broadcast((tree.value, counts))
-    blocks = filed.join(sizes, "leaf").withColumn("block", F.pmod(F.xxhash64("vec_id"), F.col("n_blocks")).cast("int")).select(
-        "leaf", "block", "vec_id", "vector")
+    counts = {r["leaf"]: r["count"] for r in filed.groupBy("leaf").count().collect()}
+    places = deal_leaves(counts, min(MOST_ROWS, max(LEAST_ROWS, sum(counts.values()) // PARTS)))
+    walks = spark.sparkContext.broadcast((tree.value, counts, places))
+    dealt = spark.createDataFrame([(leaf, *place) for leaf, place in places.items()], "leaf long, first long, n long")
+    parts = filed.join(F.broadcast(dealt), "leaf").select(
+        (F.col("first") + F.pmod(F.xxhash64("vec_id"), F.col("n"))).alias("part"), "vec_id", "vector")
 
     trial = sample_rows(asked, TRIAL_QUERIES)
     if not len(trial):
         return spark.createDataFrame([], "query_id long, rank int, vec_id long, score double")
-    # equally near vectors are equally good, so the distances are compared
-    true = brute_force(filed, trial, k).groupBy("query_id").agg(F.max("score").alias("_far"), F.count(F.lit(1)).alias("_n")).toPandas()
-    n_leaves, visits = len(counts), 8
-    trial_rows = spark.createDataFrame([(int(i), [float(x) for x in w]) for i, w in zip(trial["vec_id"], trial["vector"])],
-                                       "vec_id long, vector array<double>")
-    while visits < n_leaves:
-        got = search(blocks, sizes, trial_rows, walks, visits, k).toPandas().merge(true, on="query_id")
-        if (got["score"] <= got["_far"]).sum() >= recall * true["_n"].sum():
-            break
-        visits *= 2
-    return search(blocks, sizes, asked, walks, visits, k)
+    true = filed.join(F.broadcast(brute_force(filed, trial, k)), "vec_id").select("query_id", "leaf").toPandas()
+    vector_of = {i: np.asarray(w, dtype=np.float64) for i, w in zip(trial["vec_id"], trial["vector"])}
+    return search(parts, asked, walks, max(LEAST_VISITS, visits_needed(tree.value, places, vector_of, true, recall)), k)
 
 
 def run_nearest_vectors(spark: SparkSession, source_dir: str) -> DataFrame:

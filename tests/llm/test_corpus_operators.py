@@ -10,6 +10,7 @@ import re
 import zlib
 
 import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
@@ -396,6 +397,26 @@ def test_repeated_vectors_leave_room_for_others(spark):
     assert [r["vec_id"] for r in got] == [1, 2, 3, 4, 5]
 
 
+def test_queries_are_sent_once_to_a_part(spark, monkeypatch):
+    """Leaves share parts of bounded size; a query that visits them all costs a row for each part, not for each leaf."""
+    places = neighbours.deal_leaves({0: 3, 1: 4, 2: 25, 4: 9, 5: 2}, 10)
+    assert places == {0: (0, 1), 1: (0, 1), 2: (1, 3), 4: (4, 1), 5: (5, 1)}
+    sent = []
+    monkeypatch.setattr(neighbours, "_best", lambda found, k: sent.append(found) or found)
+    rng = np.random.default_rng(3)
+    frame = spark.createDataFrame([(i, [float(x) for x in rng.normal(size=32)]) for i in range(3000)], "vec_id long, embedding array<double>")
+    neighbours.nearest_neighbours(frame, frame.where("vec_id % 100 = 0"), k=5)
+    assert sent[-1].count() <= 30 * 5 * 2
+
+
+def test_nearest_of_far_off_and_equal_vectors():
+    """Distances that rounding blurs are told apart, equal ones go by id, and a query never finds itself."""
+    vectors = np.array([[1e8, 0.0], [1e8, 1e-3], [1e8, 2e-3], [1e8, 1e-3], [0.0, 0.0], [1e200, 0.0]])
+    asked = pd.DataFrame({"vec_id": [10], "vector": [vectors[0]]})
+    got = neighbours._top(asked, np.array([10, 13, 12, 11, 14, 15]), vectors, 3)
+    assert list(got["vec_id"]) == [11, 13, 12] and np.allclose(got["score"], [1e-3, 1e-3, 2e-3])
+
+
 def test_walk_goes_on_until_leaves_hold_enough():
     nodes = [(np.arange(6.0)[:, None], [-1, -2, -3, -4, -5, -6])]
     assert neighbours.best_bins(nodes, np.zeros(1), 1, dict.fromkeys(range(6), 2), 5) == [0, 1, 2]
