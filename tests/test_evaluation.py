@@ -106,3 +106,9 @@ def test_first_table_wins_among_repeated_results(spark):
     second = spark.createDataFrame([(1, "a", 0.1, 10.0, 9.0), (2, "a", 0.7, 30.0, 3.0)], cols)
     board = ev.model_leaderboard(ev.stack_results(first, second)).first()
     assert board["n_windows"] == 2 and abs(board["gini_mean"] - 0.8) < 1e-12
+
+
+def test_suite_results_are_stored(spark, small_dir):
+    """Later steps read the few result rows from storage; their plans don't hold the whole suite."""
+    plan = ev.suite_results(spark, small_dir)._jdf.queryExecution().toString()
+    assert "Join" not in plan and "InMemoryRelation" not in plan and len(plan) < 10_000
