@@ -6,6 +6,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from custlens.operators import metrics
 from custlens.plans import reports, resampling, uplift_models
 from custlens.sources.retail import clean_lines
 
@@ -68,3 +69,19 @@ def test_learners_find_a_planted_effect(spark, monkeypatch):
     assert scores.groupBy("model").count().where("count <> 1000").count() == 0
     qini = {r["model"]: r["qini_auc"] for r in uplift_models.learner_qini(scores).collect()}
     assert all(qini[m] > qini["random"] + 0.05 for m in ("s_learner", "t_learner", "class_transform", "x_learner")), qini
+
+
+def test_replicates_equal_metrics_of_copied_rows(spark, monkeypatch):
+    """Sums over one ordering give what sorting every replicate's copied rows gives, also across stretches and ties."""
+    monkeypatch.setattr(resampling, "TASK_ROWS", 30)
+    monkeypatch.setattr(resampling, "SLICE_ROWS", 7)
+    rows = spark.createDataFrame([(i, float(i % 5 * (i % 3)), float(i % 7)) for i in range(100)], "CustomerID long, actual double, score double")
+    copies = resampling.resample(rows, "CustomerID", 6, 42).withColumn("_cid", F.col("CustomerID") * 17 + F.col("copy"))
+    ordered = resampling.in_order(rows, "score", "CustomerID")
+    sums = resampling.replicate_sums(ordered, 6, 42)
+    assert ordered.select("stretch").distinct().count() > 1 and sums.count() == 6 * ordered.select("stretch").distinct().count()
+    gini = resampling.replicate_gini(sums, resampling.replicate_sums(resampling.in_order(rows, "actual", "CustomerID"), 6, 42))
+    capture = resampling.replicate_capture(ordered, sums, 0.1, 6, 42)
+    for got, true in ((gini, metrics.normalized_gini(copies, ["replicate"], "_cid").select("replicate", "normalized_gini")),
+                      (capture, metrics.capture_at_k(copies, ["replicate"], "_cid", [0.1]).select("replicate", "capture"))):
+        assert dict(got.collect()) == pytest.approx(dict(true.collect()))
