@@ -91,3 +91,8 @@ def test_refits_report_every_window_and_set(spark):
     quality = ablation.refit_quality(_planted(spark, n=300), {"noise": ["noise"], "both": ["noise", "driver"]})
     gini = {r["feature_set"]: (r["n_features"], r["normalized_gini"]) for r in quality.collect()}
     assert gini["noise"][0] == 1 and gini["both"][0] == 2 and gini["both"][1] > gini["noise"][1]
+
+
+def test_features_are_computed_once(spark, small_dir):
+    """Whoever reads the table, reads stored features and not the lines again."""
+    assert not [path for path in mo.model_table(spark, small_dir, [3]).inputFiles() if "retail_lines" in path]
