@@ -118,13 +118,25 @@ def shapley_column(spark: SparkSession, leaves: Sequence[Leaf], x: Column) -> Co
     return attribute(x)
 
 
-def prediction_column(spark: SparkSession, leaves: Sequence[Leaf], x: Column) -> Column:
-    """Each tree's prediction as an array, from an array column of all features."""
-    shared = spark.sparkContext.broadcast(leaves)
+def leaf_values(spark: SparkSession, model) -> np.ndarray:
+    """What each tree of a fitted ensemble (down) says in each of its leaves (across), numbered as in the model's ``leafCol``."""
+    path = shared_dir(spark, "trees")
+    model.save(path)
+    leaves = spark.read.parquet(f"{path}/data").where("nodeData.leftChild < 0").select(
+        "treeID", "nodeData.id", "nodeData.prediction").toPandas().sort_values(["treeID", "id"])
+    number = leaves.groupby("treeID").cumcount()
+    out = np.zeros((model.getNumTrees, number.max() + 1))
+    out[leaves["treeID"], number] = leaves["prediction"]
+    return out
+
+
+def prediction_column(spark: SparkSession, values: np.ndarray, leaf: Column) -> Column:
+    """Each tree's prediction as an array, from ``leaf_values`` and an array column of the row's leaf in every tree."""
+    shared = spark.sparkContext.broadcast(values)
 
     @F.pandas_udf("array<double>")
     def predict(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         for batch in batches:
-            yield pd.Series(list(tree_predictions(shared.value, np.stack(batch))) if len(batch) else [], dtype="object")
+            yield pd.Series([shared.value[np.arange(len(own)), own.astype(int)] for own in batch], dtype="object")
 
-    return predict(x)
+    return predict(leaf)

@@ -8,6 +8,7 @@ from math import factorial
 import numpy as np
 import pytest
 from pyspark.ml.functions import vector_to_array
+from pyspark.ml.regression import RandomForestRegressor
 from pyspark.sql import functions as F
 
 from custlens.operators import trees
@@ -72,6 +73,14 @@ def test_draws_are_the_trees_of_one_forest(rows):
     assert explain.refitted_predictions(train, test.limit(0), draws=2).count() == 0
 
 
+def test_leaf_values_match_the_rules_of_the_leaves(spark, rows):
+    forest = RandomForestRegressor(numTrees=5, maxDepth=6, seed=1, labelCol="ActualCLV", leafCol="leaf").fit(rows)
+    values = trees.leaf_values(spark, forest)
+    got = forest.transform(rows).select("x", trees.prediction_column(spark, values, vector_to_array("leaf")).alias("y")).toPandas()
+    expected = trees.tree_predictions(trees.read_leaves(spark, forest, [1.0] * 5), np.stack(got.x))
+    assert np.allclose(np.stack(got.y), expected)
+
+
 def test_spread_matches_numpy(spark):
     draws = np.random.default_rng(5).exponential(20, (30, 100))
     frame = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(draws)], "CustomerID long, draws array<double>")
