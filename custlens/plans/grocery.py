@@ -154,7 +154,7 @@ def household_taste(norm: DataFrame, dimensions: int = 32, specs: Sequence[tuple
     known = norm.filter(F.col("week_no") <= min(weeks for _, weeks, _ in specs))
     baskets = graph.basket_products(known, "basket_id", "product_id")
     edges = graph.ppmi_by_edge_mass(graph.cooccurrence(known, "basket_id", "product_id"))
-    vectors = store(graph.svd_vectors(graph.supported(baskets, 5), edges, dimensions), "product-vectors")
+    vectors = graph.svd_vectors(graph.supported(baskets, 5), edges, dimensions)
     size = vectors.select(F.size("vector").alias("k")).first()
     names = [f"taste_{d}" for d in range(size["k"] if size else 0)]
     spend = store(norm.groupBy("customer_id", "product_id", "week_no").agg(F.sum("revenue").alias("revenue")), "weekly-spend")
