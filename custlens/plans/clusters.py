@@ -72,6 +72,8 @@ def segments(spark: SparkSession, source_dir: str, spaces=("taste", "rfm")) -> D
 
 def cluster_profile(clusters: DataFrame, profile: DataFrame, labels: DataFrame) -> DataFrame:
     j = clusters.join(profile, "CustomerID").join(labels.select("CustomerID", "ActualCLV", "IsVIP"), "CustomerID")
+    # the counts and the median both read these rows
+    j = store(j.select("cluster", "CustomerID", "Recency", "Frequency", "Monetary", "ActualCLV", "IsVIP"), "profiled")
     agg = j.groupBy("cluster").agg(
         F.count(F.lit(1)).alias("n"), F.avg("Recency").alias("mean_recency"),
         F.avg("Frequency").alias("mean_frequency"), F.avg("Monetary").alias("mean_monetary"),

@@ -29,3 +29,13 @@ def test_profile_matches_pandas(spark):
     expected = [by.size(), by.Recency.mean(), by.Frequency.mean(), by.Monetary.mean(), by.ActualCLV.mean(), by.ActualCLV.median(), by.ActualCLV.std(),
                 100 * (rows.ActualCLV == 0).groupby(rows.cluster).mean(), 100 * by.IsVIP.mean()]
     assert np.allclose(got.drop(columns="cluster").T.astype(float), [e.astype(float) for e in expected])
+
+
+def test_profile_reads_joined_customers_once(spark, tmp_path):
+    rows = spark.createDataFrame([(i, i % 2, 1, 1, 2.0, float(i), 0) for i in range(6)],
+                                 "CustomerID long, cluster int, Recency int, Frequency int, Monetary double, ActualCLV double, IsVIP int")
+    rows.write.parquet(f"{tmp_path}/customers")
+    customers = spark.read.parquet(f"{tmp_path}/customers")
+    got = clusters.cluster_profile(customers.select("CustomerID", "cluster"), customers.select("CustomerID", "Recency", "Frequency", "Monetary"),
+                                   customers.select("CustomerID", "ActualCLV", "IsVIP"))
+    assert not [path for path in got.inputFiles() if str(tmp_path) in path]
