@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from custlens.operators import metrics
+from custlens.operators import metrics, uplift
 from custlens.plans import reports, resampling, uplift_models
 from custlens.sources.retail import clean_lines
 
@@ -85,3 +85,21 @@ def test_replicates_equal_metrics_of_copied_rows(spark, monkeypatch):
     for got, true in ((gini, metrics.normalized_gini(copies, ["replicate"], "_cid").select("replicate", "normalized_gini")),
                       (capture, metrics.capture_at_k(copies, ["replicate"], "_cid", [0.1]).select("replicate", "capture"))):
         assert dict(got.collect()) == pytest.approx(dict(true.collect()))
+
+
+def test_campaign_replicates_equal_metrics_of_copied_rows(spark, monkeypatch):
+    """Qini areas and top-set profits from sums over one ordering, also where ties reach over several stretches."""
+    monkeypatch.setattr(resampling, "TASK_ROWS", 20)
+    monkeypatch.setattr(resampling, "SLICE_ROWS", 7)
+    # made-up campaign rows; half of them share one uplift score
+    rows = spark.createDataFrame([(f"c{i % 90}", i * 7 % 3 % 2, int(i * 5 % 7 < 3), float(i * 11 % 50), 0.0 if i % 2 else i % 13 / 10 - 0.3, i) for i in range(120)],
+                                 "customer_ref string, treatment int, converted int, value double, uplift double, _rid long")
+    got = resampling.uplift_replicates(rows, 6, 42, 0.2, 100.0).toPandas().set_index("replicate").sort_index()
+    copies = resampling.resample(rows, "_rid", 6, 42)
+    qini = uplift.qini_auc(copies, "uplift", group=["replicate"]).toPandas().set_index("replicate").sort_index()
+    assert got["qini"].to_list() == pytest.approx(qini["qini_auc"].to_list())
+    for name, score in (("profit_value", F.col("value")), ("profit_value_adjusted", F.col("uplift") * F.col("value"))):
+        order = [("score", "desc"), *[(c, "desc") for c in ("customer_ref", "treatment", "converted", "value")], ("_rid", "asc"), ("copy", "asc")]
+        top = uplift.incremental_effects(uplift.topk_arm_stats(copies.withColumn("score", score), order, [0.2], ["replicate"])).toPandas()
+        true = (top["incr_revenue"] - 100 * top["size"]).set_axis(top["replicate"]).sort_index()
+        assert got[name].to_list() == pytest.approx(true.to_list())
