@@ -96,3 +96,9 @@ def test_refits_report_every_window_and_set(spark):
 def test_features_are_computed_once(spark, small_dir):
     """Whoever reads the table, reads stored features and not the lines again."""
     assert not [path for path in mo.model_table(spark, small_dir, [3]).inputFiles() if "retail_lines" in path]
+
+
+def test_windows_are_stored_apart(spark, sf_dir):
+    """A refit for one window opens that window's files only."""
+    table, _ = ablation.taste_table(spark, sf_dir, [1, 2])
+    assert {path.split("/")[-2] for path in table.inputFiles()} == {"window_id=1", "window_id=2"}
