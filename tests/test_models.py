@@ -102,3 +102,9 @@ def test_windows_are_stored_apart(spark, sf_dir):
     """A refit for one window opens that window's files only."""
     table, _ = ablation.taste_table(spark, sf_dir, [1, 2])
     assert {path.split("/")[-2] for path in table.inputFiles()} == {"window_id=1", "window_id=2"}
+
+
+def test_refit_quality_is_computed_once(spark):
+    """Comparisons between feature sets read the stored metrics, not the scores again."""
+    quality = ablation.refit_quality(_planted(spark, n=100), {"noise": ["noise"]})
+    assert quality.inputFiles() and all("refit-quality" in path for path in quality.inputFiles())
