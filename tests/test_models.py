@@ -108,3 +108,11 @@ def test_refit_quality_is_computed_once(spark):
     """Comparisons between feature sets read the stored metrics, not the scores again."""
     quality = ablation.refit_quality(_planted(spark, n=100), {"noise": ["noise"]})
     assert quality.inputFiles() and all("refit-quality" in path for path in quality.inputFiles())
+
+
+def test_interval_trees_open_their_own_window(spark, monkeypatch):
+    """Rows for the trees are stored by window."""
+    seen, leaves = [], mo.quantile_leaves
+    monkeypatch.setattr(mo, "quantile_leaves", lambda rows, features: seen.extend(rows.inputFiles()) or leaves(rows, features))
+    mo.quantile_conformal(_planted(spark, n=400).withColumn("IsVIP", F.lit(0)), ["driver"])
+    assert {path.split("/")[-2] for path in seen} == {"window_id=1"}
