@@ -8,6 +8,7 @@ import random
 from pyspark.sql import functions as F
 
 from custlens.operators import metrics as m
+from custlens.operators import ranking
 from custlens.plans import ablation
 from custlens.plans import models as mo
 
@@ -116,3 +117,12 @@ def test_interval_trees_open_their_own_window(spark, monkeypatch):
     monkeypatch.setattr(mo, "quantile_leaves", lambda rows, features: seen.extend(rows.inputFiles()) or leaves(rows, features))
     mo.quantile_conformal(_planted(spark, n=400).withColumn("IsVIP", F.lit(0)), ["driver"])
     assert {path.split("/")[-2] for path in seen} == {"window_id=1"}
+
+
+def test_only_donated_values_are_ranked(spark, monkeypatch):
+    """Rankings of shuffled values carry no whole feature rows."""
+    ranked, rank_rows = [], ranking.rank_rows
+    monkeypatch.setattr(ranking, "rank_rows", lambda df, order, group=(), **more: ranked.append((df.columns, group)) or rank_rows(df, order, group, **more))
+    df = _planted(spark, n=100)
+    mo.permutation_importance(df.filter("part = 'train'"), df.filter("part = 'test'"), ["driver", "noise"], repeats=2).collect()
+    assert [columns for columns, group in ranked if "rep" in group] and not any("x" in columns for columns, group in ranked if "rep" in group)
